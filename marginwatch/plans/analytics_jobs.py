@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginwatch.operators import customers as cust
-from marginwatch.operators import integrity, products, revenue
+from marginwatch.operators import approx, households, integrity, products, revenue
 from marginwatch.operators.current_state import latest_versions
 from marginwatch.operators.gold import customer_order_metrics, gold_revenue_summary
 from marginwatch.plans import sqltext as q
@@ -200,6 +200,37 @@ def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# ---------------------------------------------------------------- households and approximate summaries
+
+
+def customer_household_linking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.customer_household_linking(Inputs(spark, data_dir).raw("users"))
+
+
+def approx_daily_distinct_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_distinct_orders(Inputs(spark, data_dir).items())
+
+
+def approx_daily_distinct_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_distinct_buyers(Inputs(spark, data_dir).raw("order_items"))
+
+
+def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(Inputs(spark, data_dir).raw("order_items"))
+
+
+def approx_customer_spend_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_customer_spend_quantiles(Inputs(spark, data_dir).customer_360())
+
+
+def approx_price_quantiles_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles_by_category(Inputs(spark, data_dir).items())
+
+
+def sampled_margin_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_margin_audit(Inputs(spark, data_dir).items())
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, for tests)
 
 _ITEMS = f"WITH {q.silver_items_cte()}"
@@ -572,3 +603,26 @@ SELECT * FROM deduped"""
 ORDERS_UPSERT_SQL = f"""
 WITH {_DEDUPED_ORDERS}
 SELECT * FROM deduped_orders"""
+
+CUSTOMER_HOUSEHOLD_LINKING_SQL = """
+WITH RECURSIVE ids AS (SELECT DISTINCT id FROM users WHERE id IS NOT NULL),
+keys AS (
+    SELECT DISTINCT id, 'e:' || lower(trim(email)) AS k FROM users
+    WHERE id IS NOT NULL AND email IS NOT NULL AND trim(email) <> ''
+    UNION
+    SELECT DISTINCT id, 'a:' || street_address || chr(1) || postal_code FROM users
+    WHERE id IS NOT NULL AND street_address IS NOT NULL AND postal_code IS NOT NULL),
+links AS (SELECT DISTINCT a.id AS a, b.id AS b FROM keys a JOIN keys b ON a.k = b.k),
+reach(id, other) AS (
+    SELECT id, id FROM ids
+    UNION
+    SELECT r.id, l.b FROM reach r JOIN links l ON l.a = r.other)
+SELECT id AS customer_id, min(other) AS household_id, count(DISTINCT other) AS household_size
+FROM reach GROUP BY id"""
+
+APPROX_TOP_PRODUCTS_SQL = """
+WITH r AS (SELECT product_id FROM order_items WHERE product_id IS NOT NULL),
+c AS (SELECT product_id, count(*) AS est_items FROM r GROUP BY product_id)
+SELECT product_id, est_items FROM c
+WHERE est_items >= 0.005 * (SELECT count(*) FROM r)
+ORDER BY est_items DESC, product_id LIMIT 50"""
