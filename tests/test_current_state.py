@@ -1,5 +1,6 @@
 """Current-state selection on the odd tables, where different rows of one id can
-tie on change time and status (either row is then acceptable)."""
+tie on change time and status (either row is then acceptable). A row without
+any stage time ranks below every dated version."""
 
 from marginwatch.plans import analytics_jobs as jobs
 from tests.support import _norm, data_dir, duck_rows
@@ -14,14 +15,15 @@ def test_dedupe_keeps_a_newest_version_of_every_id(spark):
     _, ranked = duck_rows(
         folder,
         f"""SELECT *, greatest(created_at, shipped_at, delivered_at, returned_at) AS t, {RANK} AS r,
-                   max(struct_pack(t := greatest(created_at, shipped_at, delivered_at, returned_at), r := {RANK}))
+                   max(struct_pack(t := coalesce(greatest(created_at, shipped_at, delivered_at, returned_at),
+                                                  TIMESTAMPTZ '0001-01-01 00:00:00+00'), r := {RANK}))
                        OVER (PARTITION BY id) AS best
             FROM order_items WHERE id IS NOT NULL""",
     )
     winners = {}
     for row in ranked:
         *cols, t, r, best = row
-        if (t, r) == (best["t"], best["r"]):
+        if (t, r) == (best["t"], best["r"]) or (t is None and best["t"].year == 1 and r == best["r"]):
             winners.setdefault(cols[0], set()).add(tuple(_norm(x) for x in cols))
     assert len(got) == len(winners) == len({r["id"] for r in got})
     for row in got:
