@@ -62,8 +62,10 @@ def merge_running_totals(
         updates = updates.withColumn("_part", partition if partition is not None else F.lit(0)).persist()
         schema = updates.schema
         if state_exists(spark, path):
-            touched = updates.select("_part").distinct()
-            current = spark.read.schema(schema).parquet(path).join(touched, "_part", "left_semi")
+            touched = updates.select(F.col("_part").alias("_touched")).distinct()
+            stored = spark.read.schema(schema).parquet(path)
+            # NULL keys live in their own folder, so match folders null-safely.
+            current = stored.join(touched, stored["_part"].eqNullSafe(F.col("_touched")), "left_semi")
             updated_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
             same_key = [current[k].eqNullSafe(F.col(f"_u_{k}")) for k in keys]
             kept = current.join(updated_keys, same_key, "left_anti")
