@@ -80,6 +80,18 @@ def stream_leakage_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_churn_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = StreamFolders(spark, data_dir, "churn_alerts")
+    return pipeline.stream_churn_alerts(f.stream(), f.sink, f.checkpoint)
+
+
+def stream_late_item_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = StreamFolders(spark, data_dir, "late_item_restatement")
+    return pipeline.stream_late_item_restatement(
+        f.stream(), f.inputs.raw("products"), f.state, f.sink, f.checkpoint
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, for tests)
 
 STREAM_REVENUE_SUMMARY_SQL = core_jobs.GOLD_REVENUE_SUMMARY_SQL

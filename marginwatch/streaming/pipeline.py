@@ -305,3 +305,142 @@ def stream_leakage_summary(
     )
     return below.unionByName(customer_types).orderBy(F.col("total_leakage").desc(), "leakage_type")
 
+
+
+# ---------------------------------------------------------------- restatements
+
+
+def stream_late_item_restatement(
+    item_stream: DataFrame, products: DataFrame, state: str, log: str, checkpoint: str
+) -> DataFrame:
+    """Keep the daily summary current and log every restatement of a day that
+    had already been published when late items for it arrived.
+
+    Each log row holds the day, the micro-batch that changed it, and the
+    figures before and after. The log is partitioned by micro-batch, so a
+    replayed batch rewrites its own rows only.
+    """
+    spark = item_stream.sparkSession
+    partials = silver_order_items(item_stream, products).groupBy("order_date", "order_id").agg(*day_order_partials())
+    merge = merge_running_totals(state, ["order_date", "order_id"], _month_part())
+    figures = ["total_orders", "total_items", "total_revenue", "total_margin", "revenue_leakage_amount"]
+
+    def restate(updates: DataFrame, batch_id: int) -> None:
+        touched = updates.select(F.col("order_date").alias("_day")).distinct().persist()
+        before = (
+            summary_from_partials(
+                read_day_partials(spark, state).join(
+                    touched, F.col("order_date").eqNullSafe(F.col("_day")), "left_semi"
+                )
+            )
+            .select("order_date", *[F.col(c).alias(f"previous_{c}") for c in figures])
+            .checkpoint(eager=True)
+        )
+        merge(updates, batch_id)
+        after = summary_from_partials(
+            read_day_partials(spark, state).join(touched, F.col("order_date").eqNullSafe(F.col("_day")), "left_semi")
+        ).select("order_date", *[F.col(c).alias(f"restated_{c}") for c in figures])
+        changed = F.lit(False)
+        for c in figures:
+            changed = changed | ~F.col(f"previous_{c}").eqNullSafe(F.col(f"restated_{c}"))
+        rows = (
+            before.join(after, before["order_date"].eqNullSafe(after["order_date"]))
+            .where(changed)
+            .select(before["order_date"], *[f"previous_{c}" for c in figures], *[f"restated_{c}" for c in figures])
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        )
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log)
+        touched.unpersist()
+
+    run_available(partials.writeStream.outputMode("update").foreachBatch(restate), checkpoint)
+    schema = (
+        "order_date date, "
+        + ", ".join(f"previous_{c} {t}" for c, t in zip(figures, ["bigint", "bigint", "double", "double", "double"]))
+        + ", "
+        + ", ".join(f"restated_{c} {t}" for c, t in zip(figures, ["bigint", "bigint", "double", "double", "double"]))
+        + ", batch_id bigint"
+    )
+    return read_state(spark, log, schema)
+
+
+# ---------------------------------------------------------------- churn alerts
+
+CHURN_STATE = "last_micros long, spend_micros long, alerted boolean"
+CHURN_ALERTS = "customer_id long, last_order_date date, total_spent double, alert_date date"
+_DAY_MS = 86_400_000
+
+
+def _churn_tracker(churn_days: int, high_value: float):
+    """Per-customer state function: latest item instant, spend, alert sent."""
+    import pandas as pd
+
+    threshold = int(round(high_value * 1_000_000))
+
+    def alert(key, last_micros, spend_micros):
+        last_day = dt.date(1970, 1, 1) + dt.timedelta(days=last_micros // 86_400_000_000)
+        return pd.DataFrame(
+            {
+                "customer_id": [key[0]],
+                "last_order_date": [last_day],
+                "total_spent": [round(spend_micros / 1_000_000, 2)],
+                "alert_date": [last_day + dt.timedelta(days=churn_days + 1)],
+            }
+        )
+
+    def track(key, batches, state):
+        if state.hasTimedOut:
+            last, spend, alerted = state.get
+            if not alerted and spend > threshold:
+                yield alert(key, last, spend)
+            state.update((last, spend, True))
+            return
+        last, spend, alerted = state.get if state.exists else (None, 0, False)
+        for pdf in batches:
+            newest = int(pdf["_micros"].max())
+            if last is None or newest > last:
+                if last is None or newest // 86_400_000_000 > last // 86_400_000_000:
+                    alerted = False
+                last = newest
+            spend += int(pdf["_spend"].sum())
+        state.update((last, spend, alerted))
+        due_ms = (last // 86_400_000_000 + churn_days + 1) * _DAY_MS
+        if due_ms > state.getCurrentWatermarkMs():
+            state.setTimeoutTimestamp(due_ms)
+        elif not alerted and spend > threshold:
+            state.update((last, spend, True))
+            yield alert(key, last, spend)
+
+    return track
+
+
+def stream_churn_alerts(
+    item_stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    churn_days: int = 90,
+    high_value: float = 500,
+    lateness: str = "45 days",
+) -> DataFrame:
+    """Alert once when a customer whose spend exceeds ``high_value`` goes more
+    than ``churn_days`` days (in event time) without an item.
+
+    Each customer's state is three numbers, updated chunk by chunk, and an
+    event-time timer fires when the watermark passes the churn date; a new
+    item re-arms the timer. Items later than ``lateness`` behind the watermark
+    no longer move a customer's timer.
+    """
+    events = (
+        item_stream.where(F.col("id").isNotNull() & F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+        .select(
+            F.col("user_id").alias("customer_id"),
+            "created_at",
+            F.unix_micros("created_at").alias("_micros"),
+            F.coalesce((money("sale_price") * 1_000_000).cast("long"), F.lit(0).cast("long")).alias("_spend"),
+        )
+        .withWatermark("created_at", lateness)
+    )
+    alerts = events.groupBy("customer_id").applyInPandasWithState(
+        _churn_tracker(churn_days, high_value), CHURN_ALERTS, CHURN_STATE, "append", "EventTimeTimeout"
+    )
+    run_available(alerts.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    return read_state(item_stream.sparkSession, sink, CHURN_ALERTS)

@@ -1,11 +1,13 @@
 """Streams over items arriving in several files and micro-batches, stopped and
 resumed from their checkpoint, end equal to the batch jobs."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marginwatch.operators.gold import customer_order_metrics, gold_revenue_summary
 from marginwatch.operators.leakage import leakage_sold_below_cost
@@ -107,3 +109,54 @@ def test_alerts_and_dedupe_emit_each_row_once_across_restarts(spark, arrivals):
     items = read_raw(spark, data_dir("odd"), "order_items")
     assert _sorted(alerts) == _sorted(leakage_sold_below_cost(silver_order_items(items, products)))
     assert _sorted(distinct_rows) == _sorted(items.distinct())
+
+
+def test_late_items_restate_published_days(spark, arrivals):
+    root, paths = arrivals
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = os.path.join(work, "inbox")
+    products = read_raw(spark, data_dir("odd"), "products")
+
+    def run():
+        return pipeline.stream_late_item_restatement(
+            raw_stream(spark, inbox, "order_items", max_files_per_trigger=1),
+            products,
+            os.path.join(work, "state"),
+            os.path.join(work, "log"),
+            os.path.join(work, "checkpoint"),
+        )
+
+    _grow(inbox, paths, 1)
+    assert run().count() == 0
+    _grow(inbox, paths, 5)
+    log = run()
+    # Every restated day was published by an earlier batch and changed.
+    assert log.count() > 0
+    assert log.where("previous_total_items >= restated_total_items").count() == 0
+
+
+def test_churn_alerts_match_a_brute_force_scan(spark, arrivals):
+    """With the whole history in one run, alerts go to customers whose last
+    item is more than 90 days before the final watermark and who spent > 500."""
+    root, paths = arrivals
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = os.path.join(work, "inbox")
+    _grow(inbox, paths, 5)
+    alerts = pipeline.stream_churn_alerts(
+        raw_stream(spark, inbox, "order_items"), os.path.join(work, "sink"), os.path.join(work, "cp"),
+        lateness="0 seconds",
+    ).collect()
+    items = read_raw(spark, data_dir("odd"), "order_items").where(
+        "id IS NOT NULL AND user_id IS NOT NULL AND created_at IS NOT NULL"
+    )
+    watermark = items.agg(F.max("created_at")).first()[0]
+    per_user = items.groupBy("user_id").agg(
+        F.to_date(F.max("created_at")).alias("last"), F.sum(F.col("sale_price").cast("decimal(18,6)")).alias("spend")
+    )
+    expected = {
+        r["user_id"]
+        for r in per_user.collect()
+        if r["spend"] is not None and float(r["spend"]) > 500
+        and (r["last"] + dt.timedelta(days=91)) <= watermark.date()
+    }
+    assert {a["customer_id"] for a in alerts} == expected
