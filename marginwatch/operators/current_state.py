@@ -17,9 +17,14 @@ from marginwatch.functions.columns import change_time, status_rank
 STAGE_COLUMNS = ("created_at", "shipped_at", "delivered_at", "returned_at")
 
 
-def version_order(stage_columns=STAGE_COLUMNS, status: str = "status"):
-    """Ordering of versions: change time (NULL lowest), then life-cycle rank."""
-    return F.struct(change_time(*stage_columns).alias("t"), status_rank(status).alias("r"))
+def version_order(stage_columns=STAGE_COLUMNS, status: str = "status", columns: list[str] | None = None):
+    """Ordering of versions: change time (NULL lowest), then life-cycle rank,
+    then the row's own values, so that even full ties resolve the same way on
+    every run."""
+    fields = [change_time(*stage_columns).alias("t"), status_rank(status).alias("r")]
+    if columns:
+        fields.append(F.struct(*columns).alias("v"))
+    return F.struct(*fields)
 
 
 def latest_versions(df: DataFrame, key: str, stage_columns=STAGE_COLUMNS) -> DataFrame:
@@ -28,7 +33,7 @@ def latest_versions(df: DataFrame, key: str, stage_columns=STAGE_COLUMNS) -> Dat
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.max_by(F.struct(*columns), version_order(stage_columns)).alias("_row"))
+        .agg(F.max_by(F.struct(*columns), version_order(stage_columns, columns=columns)).alias("_row"))
         .select(*[F.col(f"_row.{c}").alias(c) for c in columns])
     )
 

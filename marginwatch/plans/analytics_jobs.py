@@ -491,7 +491,8 @@ _DEDUPED_ITEMS = """deduped AS (
             PARTITION BY id
             ORDER BY greatest(created_at, shipped_at, delivered_at, returned_at) DESC NULLS LAST,
                      CASE status WHEN 'Processing' THEN 1 WHEN 'Shipped' THEN 2 WHEN 'Complete' THEN 3
-                                 WHEN 'Returned' THEN 4 WHEN 'Cancelled' THEN 5 ELSE 6 END DESC) AS rn
+                                 WHEN 'Returned' THEN 4 WHEN 'Cancelled' THEN 5 ELSE 6 END DESC,
+                     id DESC NULLS LAST, order_id DESC NULLS LAST, user_id DESC NULLS LAST, product_id DESC NULLS LAST, inventory_item_id DESC NULLS LAST, status DESC NULLS LAST, created_at DESC NULLS LAST, shipped_at DESC NULLS LAST, delivered_at DESC NULLS LAST, returned_at DESC NULLS LAST, sale_price DESC NULLS LAST) AS rn
         FROM order_items WHERE id IS NOT NULL) WHERE rn = 1)"""
 
 _DEDUPED_ORDERS = """deduped_orders AS (
@@ -500,7 +501,8 @@ _DEDUPED_ORDERS = """deduped_orders AS (
             PARTITION BY order_id
             ORDER BY greatest(created_at, shipped_at, delivered_at, returned_at) DESC NULLS LAST,
                      CASE status WHEN 'Processing' THEN 1 WHEN 'Shipped' THEN 2 WHEN 'Complete' THEN 3
-                                 WHEN 'Returned' THEN 4 WHEN 'Cancelled' THEN 5 ELSE 6 END DESC) AS rn
+                                 WHEN 'Returned' THEN 4 WHEN 'Cancelled' THEN 5 ELSE 6 END DESC,
+                     order_id DESC NULLS LAST, user_id DESC NULLS LAST, status DESC NULLS LAST, gender DESC NULLS LAST, created_at DESC NULLS LAST, returned_at DESC NULLS LAST, shipped_at DESC NULLS LAST, delivered_at DESC NULLS LAST, num_of_item DESC NULLS LAST) AS rn
         FROM shop_orders WHERE order_id IS NOT NULL) WHERE rn = 1)"""
 
 RETURN_LATENCY_BY_CATEGORY_SQL = f"""
