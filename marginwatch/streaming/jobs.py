@@ -57,7 +57,7 @@ def stream_dedupe_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_items_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = StreamFolders(spark, data_dir, "order_items_upsert")
-    return pipeline.stream_order_items_upsert(f.stream(), f.inputs.store, f.checkpoint)
+    return pipeline.stream_order_items_upsert(f.stream(), f.state, f.checkpoint)
 
 
 def stream_quality_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:

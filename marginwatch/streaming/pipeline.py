@@ -23,6 +23,7 @@ from marginwatch.operators.leakage import (
     leakage_sold_below_cost,
 )
 from marginwatch.operators.silver import silver_order_items
+from marginwatch.plans.maintenance import read_current, upsert_current
 from marginwatch.streaming.state import merge_running_totals, read_state, run_available
 
 CUSTOMER_BUCKETS = 64
@@ -192,15 +193,15 @@ def stream_dedupe_items(item_stream: DataFrame, sink: str, checkpoint: str) -> D
     return item_stream.sparkSession.read.schema(item_stream.schema).parquet(sink)
 
 
-def stream_order_items_upsert(item_stream: DataFrame, store, checkpoint: str, name: str = "order_items_stream"):
-    """Merge each micro-batch by item id into a current-state table."""
-    from marginwatch.plans.maintenance import upsert_current
+def stream_order_items_upsert(item_stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Merge each micro-batch by item id into a current-state table; only the
+    id blocks a micro-batch touches are rewritten."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_current(store, "state", name, batch, "id")
+        upsert_current(path, batch, "id")
 
     run_available(item_stream.writeStream.foreachBatch(merge), checkpoint)
-    return store.read("state", name)
+    return read_current(item_stream.sparkSession, path, item_stream.schema)
 
 
 # ---------------------------------------------------------------- quality monitor

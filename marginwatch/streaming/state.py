@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginwatch.sources.raw import DECLARED_SCHEMAS
+from marginwatch.sources.partitioned import exists, merge_into_partitions, read_partitioned, replace_by_keys
 from marginwatch.sources.store import _Fs
 
 
@@ -38,13 +39,11 @@ def raw_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger:
 
 
 def state_exists(spark: SparkSession, path: str) -> bool:
-    return _Fs(spark).exists(path)
+    return exists(spark, path)
 
 
 def read_state(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not state_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_partitioned(spark, path, schema)
 
 
 def merge_running_totals(
@@ -57,30 +56,8 @@ def merge_running_totals(
     """
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        # The batch feeds several branches; keep it so the stream is not re-run.
-        updates = updates.withColumn("_part", partition if partition is not None else F.lit(0)).persist()
-        schema = updates.schema
-        if state_exists(spark, path):
-            touched = updates.select(F.col("_part").alias("_touched")).distinct()
-            stored = spark.read.schema(schema).parquet(path)
-            # NULL keys live in their own folder, so match folders null-safely.
-            current = stored.join(touched, stored["_part"].eqNullSafe(F.col("_touched")), "left_semi")
-            updated_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-            same_key = [current[k].eqNullSafe(F.col(f"_u_{k}")) for k in keys]
-            kept = current.join(updated_keys, same_key, "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        # The state is read and rewritten in one job: materialise the merge first.
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_part")
-            .parquet(path)
-        )
-        updates.unpersist()
+        folder = partition if partition is not None else F.lit(0)
+        merge_into_partitions(path, updates, folder, replace_by_keys(keys))
 
     return merge
 
