@@ -151,14 +151,20 @@ def report_top_churned_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def _check_results(inputs: Inputs) -> DataFrame:
+    """The four checks over the silver and gold tables of this input.
+
+    Enriched items and customer 360 feed several tables, so they are stored
+    once and scanned from storage; the checked tables themselves are counted
+    straight from their plans in one job.
+    """
     items = inputs.stored_items()
     c360 = inputs.customer_360(items)
     return quality_checks(
         {
-            "silver_customers": inputs.store.write(inputs.customers(), "silver", "customers"),
-            "silver_orders": inputs.store.write(silver_orders(inputs.raw("shop_orders")), "silver", "orders"),
-            "gold_revenue_summary": inputs.store.write(gold_revenue_summary(items), "gold", "revenue_summary"),
-            "gold_revenue_leakage": inputs.store.write(gold_revenue_leakage(items, c360), "gold", "revenue_leakage"),
+            "silver_customers": inputs.customers(),
+            "silver_orders": silver_orders(inputs.raw("shop_orders")),
+            "gold_revenue_summary": gold_revenue_summary(items),
+            "gold_revenue_leakage": gold_revenue_leakage(items, c360),
         }
     )
 
