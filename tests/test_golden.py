@@ -235,3 +235,35 @@ def test_empty_inputs_keep_schemas_and_fail_only_the_data_checks(spark, shop):
     )
     assert [r["passed"] for r in results.collect()] == [True, True, False, False]
     assert c360.columns[-1] == "ltv_segment" and c360.count() == 0
+
+
+def test_duplicate_product_doubles_its_items_not_its_orders(spark, shop):
+    twice = shop["products"].unionByName(shop["products"].where("id = 10"))
+    enriched = silver_order_items(shop["items"], twice)
+    assert enriched.where("product_id = 10").count() == 6
+    day = {r["order_date"]: r for r in gold_revenue_summary(enriched).collect()}[dt.date(2024, 3, 31)]
+    assert (day["total_orders"], day["total_items"], day["total_revenue"]) == (1, 4, 1000.02)
+
+
+def test_item_after_the_run_date_gives_negative_recency(spark, shop):
+    late = spark.createDataFrame(
+        [(9, 105, 5, 11, "Complete", ts("2024-07-10T00:00:00"), 30.0)], shop["items"].schema
+    )
+    c360 = gold_customer_360(shop["customers"], silver_order_items(shop["items"].unionByName(late), shop["products"]), AS_OF)
+    row = c360.where("customer_id = 5").first()
+    assert (row["days_since_last_order"], row["is_churned"]) == (-10, False)
+
+
+def test_return_share_must_exceed_thirty_percent(spark, shop):
+    def customer_with_returns(returned):
+        rows = [
+            (1000 + k, 500 + k, 1, 11, "Returned" if k < returned else "Complete", ts("2024-06-10T00:00:00"), 40.0)
+            for k in range(10)
+        ]
+        items = spark.createDataFrame(rows, shop["items"].schema)
+        c360 = gold_customer_360(shop["customers"], silver_order_items(items, shop["products"]), AS_OF)
+        leakage = gold_revenue_leakage(silver_order_items(items, shop["products"]), c360)
+        return leakage.where("leakage_type = 'high_return_customer'").count()
+
+    assert customer_with_returns(3) == 0
+    assert customer_with_returns(4) == 1
