@@ -15,12 +15,19 @@ from marginwatch.streaming import pipeline
 from marginwatch.streaming.state import raw_stream, stream_path
 
 
+# Bumped whenever a stream's state or sink layout changes, so a new layout
+# starts from a fresh checkpoint instead of resuming an incompatible one.
+STATE_LAYOUT = 1
+
+
 class StreamFolders:
+    """Checkpoint, state and sink folders of one stream over one input folder."""
+
     def __init__(self, spark: SparkSession, data_dir: str, name: str):
         self.spark = spark
         self.data_dir = data_dir
         self.inputs = Inputs(spark, data_dir)
-        base = f"{self.inputs.store.root}/streams/{name}"
+        base = f"{self.inputs.store.root}/streams/{name}-layout{STATE_LAYOUT}"
         self.checkpoint = f"{base}/checkpoint"
         self.state = f"{base}/state"
         self.sink = f"{base}/sink"
