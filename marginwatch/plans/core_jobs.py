@@ -77,6 +77,31 @@ def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _bronze_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return inputs.store.write(read_raw(spark, data_dir, name), "bronze", name)
+
+
+def bronze_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users extract snapshotted unchanged into bronze."""
+    return _bronze_table(spark, data_dir, "users")
+
+
+def bronze_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products extract snapshotted unchanged into bronze."""
+    return _bronze_table(spark, data_dir, "products")
+
+
+def bronze_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders extract snapshotted unchanged into bronze."""
+    return _bronze_table(spark, data_dir, "shop_orders")
+
+
+def bronze_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order items extract snapshotted unchanged into bronze."""
+    return _bronze_table(spark, data_dir, "order_items")
+
+
 def raw_schema_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required columns of each raw extract, expected against found type."""
     return schema_report(spark, data_dir)
@@ -302,6 +327,11 @@ FROM observed ORDER BY pos"""
 QUALITY_GATE_SQL = f"""
 SELECT * FROM ({QUALITY_CHECKS_SQL}) WHERE NOT passed"""
 
+BRONZE_USERS_SQL = "SELECT * FROM users"
+BRONZE_PRODUCTS_SQL = "SELECT * FROM products"
+BRONZE_ORDERS_SQL = "SELECT * FROM shop_orders"
+BRONZE_ORDER_ITEMS_SQL = "SELECT * FROM order_items"
+
 BRONZE_INGEST_SQL = """
 SELECT 'users' AS table_name, count(*) AS row_count FROM users
 UNION ALL SELECT 'products', count(*) FROM products
