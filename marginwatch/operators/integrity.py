@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 from marginwatch.functions.columns import is_invalid_status
 
@@ -129,6 +129,14 @@ def column_profile(table_name: str, df: DataFrame) -> DataFrame:
     columns together (an expand-and-aggregate that combines map-side).
     """
     aggs = [F.count(F.lit(1)).alias("_total")]
+
+    def as_text(value, field):
+        if isinstance(field.dataType, TimestampType):
+            # Instants are written as their UTC wall clock, whatever the session zone.
+            utc = F.to_utc_timestamp(value, F.current_timezone())
+            return F.date_format(utc, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return value.cast("string")
+
     for i, field in enumerate(df.schema):
         c = F.col(f"`{field.name}`")
         is_string = isinstance(field.dataType, StringType)
@@ -137,8 +145,8 @@ def column_profile(table_name: str, df: DataFrame) -> DataFrame:
             F.count_if(c.isNull()).alias(f"_null{i}"),
             blank.alias(f"_blank{i}"),
             F.count_distinct(c).alias(f"_distinct{i}"),
-            F.min(c).cast("string").alias(f"_min{i}"),
-            F.max(c).cast("string").alias(f"_max{i}"),
+            as_text(F.min(c), field).alias(f"_min{i}"),
+            as_text(F.max(c), field).alias(f"_max{i}"),
         ]
     wide = df.agg(*aggs)
     rows = [

@@ -182,11 +182,16 @@ def check_schema(df: DataFrame, name: str) -> None:
 
 
 def _normalise_timestamps(df: DataFrame) -> DataFrame:
-    """Read wall-clock (NTZ) timestamps as UTC instants so dates do not move."""
+    """Read wall-clock (NTZ) timestamps as UTC instants so dates do not move.
+
+    Casting NTZ to an instant reads the wall clock in the session zone;
+    shifting by that zone's offset turns it into the same wall clock in UTC.
+    """
     ntz = [f.name for f in df.schema if isinstance(f.dataType, TimestampNTZType)]
     if not ntz:
         return df
-    return df.withColumns({c: F.to_utc_timestamp(F.col(c), "UTC").cast("timestamp") for c in ntz})
+    zone = F.current_timezone()
+    return df.withColumns({c: F.from_utc_timestamp(F.col(c).cast("timestamp"), zone) for c in ntz})
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str, validate: bool = True) -> DataFrame:
