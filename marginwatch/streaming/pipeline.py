@@ -24,6 +24,7 @@ from marginwatch.operators.leakage import (
 )
 from marginwatch.operators.silver import silver_order_items
 from marginwatch.plans.maintenance import read_current, upsert_current
+from marginwatch.sources.partitioned import PART, in_folders, touched_folders
 from marginwatch.streaming.state import merge_running_totals, read_state, run_available
 
 CUSTOMER_BUCKETS = 64
@@ -136,9 +137,12 @@ def run_customer_partials(item_stream: DataFrame, products: DataFrame, state: st
     merge = merge_running_totals(state, ["customer_id", "order_id"], _customer_bucket())
 
     def apply(updates: DataFrame, batch_id: int) -> None:
+        # The batch feeds the merge and the follow-up step: compute it once.
+        updates = updates.persist()
         merge(updates, batch_id)
         if on_batch is not None:
             on_batch(updates, batch_id)
+        updates.unpersist()
 
     run_available(partials.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
@@ -274,7 +278,12 @@ def stream_leakage_summary(
 
     def refresh_customers(updates: DataFrame, batch_id: int) -> None:
         touched = updates.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        partials = read_state(spark, state, CUSTOMER_PARTIALS_SCHEMA).join(touched, "customer_id", "left_semi")
+        buckets = touched_folders(touched.withColumn(PART, _customer_bucket()))
+        partials = (
+            read_state(spark, state, CUSTOMER_PARTIALS_SCHEMA)
+            .where(in_folders(buckets))
+            .join(touched, "customer_id", "left_semi")
+        )
         profiles = customers.join(touched, "customer_id", "left_semi")
         c360 = customer_360_from_metrics(profiles, metrics_from_partials(partials), as_of)
         rows = (
@@ -327,20 +336,21 @@ def stream_late_item_restatement(
     figures = ["total_orders", "total_items", "total_revenue", "total_margin", "revenue_leakage_amount"]
 
     def restate(updates: DataFrame, batch_id: int) -> None:
+        updates = updates.persist()
         touched = updates.select(F.col("order_date").alias("_day")).distinct().persist()
+        months = in_folders(touched_folders(updates.withColumn(PART, _month_part())))
+
+        def touched_days():
+            stored = read_day_partials(spark, state).where(months)
+            return stored.join(touched, F.col("order_date").eqNullSafe(F.col("_day")), "left_semi")
+
         before = (
-            summary_from_partials(
-                read_day_partials(spark, state).join(
-                    touched, F.col("order_date").eqNullSafe(F.col("_day")), "left_semi"
-                )
-            )
+            summary_from_partials(touched_days())
             .select("order_date", *[F.col(c).alias(f"previous_{c}") for c in figures])
             .checkpoint(eager=True)
         )
         merge(updates, batch_id)
-        after = summary_from_partials(
-            read_day_partials(spark, state).join(touched, F.col("order_date").eqNullSafe(F.col("_day")), "left_semi")
-        ).select("order_date", *[F.col(c).alias(f"restated_{c}") for c in figures])
+        after = summary_from_partials(touched_days()).select("order_date", *[F.col(c).alias(f"restated_{c}") for c in figures])
         changed = F.lit(False)
         for c in figures:
             changed = changed | ~F.col(f"previous_{c}").eqNullSafe(F.col(f"restated_{c}"))
@@ -352,6 +362,7 @@ def stream_late_item_restatement(
         )
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log)
         touched.unpersist()
+        updates.unpersist()
 
     run_available(partials.writeStream.outputMode("update").foreachBatch(restate), checkpoint)
     schema = (
