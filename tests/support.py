@@ -44,10 +44,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0) for x in row)
-
-
 def _sort_key(row):
     return tuple((0, "") if x is None else (1, repr(x)) for x in row)
 
