@@ -98,6 +98,16 @@ def revenue_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_reconciliation(summary, inputs.customer_360(items), items, inputs.customers())
 
 
+def net_revenue_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross, returned, cancelled and net revenue per order month."""
+    return revenue.net_revenue_by_month(Inputs(spark, data_dir).items())
+
+
+def leakage_by_brand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Below-cost incidents, loss and incident rate per brand."""
+    return revenue.leakage_by_brand(Inputs(spark, data_dir).items())
+
+
 def leakage_by_category_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.leakage_by_category_month(Inputs(spark, data_dir).items())
 
@@ -628,3 +638,22 @@ c AS (SELECT product_id, count(*) AS est_items FROM r GROUP BY product_id)
 SELECT product_id, est_items FROM c
 WHERE est_items >= 0.005 * (SELECT count(*) FROM r)
 ORDER BY est_items DESC, product_id LIMIT 50"""
+
+NET_REVENUE_BY_MONTH_SQL = f"""
+{_ITEMS}
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       {q.r2(f"coalesce(sum({q.dec('sale_price')}), 0)")} AS gross_revenue,
+       {q.r2(f"coalesce(sum({q.dec('sale_price')}) FILTER (WHERE status = 'Returned'), 0)")} AS returned_revenue,
+       {q.r2(f"coalesce(sum({q.dec('sale_price')}) FILTER (WHERE status = 'Cancelled'), 0)")} AS cancelled_revenue,
+       {q.r2(f"coalesce(sum({q.dec('sale_price')}) FILTER (WHERE status IS NULL OR status NOT IN ('Returned', 'Cancelled')), 0)")}
+           AS net_revenue,
+       count(*) FILTER (WHERE status IN ('Returned', 'Cancelled')) AS lost_items
+FROM silver_items WHERE order_date IS NOT NULL GROUP BY 1"""
+
+LEAKAGE_BY_BRAND_SQL = f"""
+{_ITEMS}
+SELECT brand, count(*) AS item_rows, count(*) FILTER (WHERE is_sold_below_cost) AS incidents,
+       {q.r2(f"coalesce(sum(abs({q.dec('gross_margin')})) FILTER (WHERE is_sold_below_cost), 0)")} AS leakage,
+       {q.round_div("CAST(count(*) FILTER (WHERE is_sold_below_cost) AS HUGEINT) * 10000", "count(*)", 4)}
+           AS incident_rate
+FROM silver_items GROUP BY brand HAVING count(*) FILTER (WHERE is_sold_below_cost) > 0"""
