@@ -29,6 +29,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference(spark, scale, job, sql, ordered):
+def test_job_matches_its_sql(spark, scale, job, sql, ordered):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), folder, sql, ordered=ordered)
