@@ -81,3 +81,24 @@ def test_refresh_twice_changes_nothing(spark):
     assert counts[0] == counts[1]
     assert summaries[0] == summaries[1]
     assert not store.exists("report", "leakage_summary")
+
+
+def test_rerun_after_any_stop_matches_a_clean_run(spark):
+    from marginwatch.plans.refresh import rerun_after_stop
+
+    folder = data_dir("sf0.001")
+    clean = _clean_counts(spark, folder)
+    for stop in ("bronze.users", "silver.order_items", "gold.customer_360"):
+        store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "wh"))
+        got = sorted(map(tuple, rerun_after_stop(spark, folder, store, AS_OF, stopped_after=stop).collect()))
+        assert got == clean, stop
+
+
+def _clean_counts(spark, folder):
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "wh"))
+    try:
+        full_refresh(spark, folder, store, AS_OF)
+    except QualityGateError:
+        pass
+    current = {(layer, name): store.read(layer, name) for layer, name in REFRESH_TABLES}
+    return sorted(map(tuple, table_row_counts(spark, current).collect()))
