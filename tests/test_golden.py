@@ -267,3 +267,36 @@ def test_return_share_must_exceed_thirty_percent(spark, shop):
 
     assert customer_with_returns(3) == 0
     assert customer_with_returns(4) == 1
+
+
+def test_moving_an_item_splits_its_order_over_two_days(spark, shop):
+    moved = shop["items"].withColumn(
+        "created_at", F.when(F.col("id") == 2, F.lit(ts("2024-04-01T00:00:00"))).otherwise(F.col("created_at"))
+    )
+    enriched = silver_order_items(moved, shop["products"])
+    days = {r["order_date"]: r["total_orders"] for r in gold_revenue_summary(enriched).collect()}
+    assert days[dt.date(2024, 3, 31)] == 1 and days[dt.date(2024, 4, 1)] == 2
+    ada = gold_customer_360(shop["customers"], enriched, AS_OF).where("customer_id = 1").first()
+    assert (ada["days_since_last_order"], ada["is_churned"]) == (90, False)
+
+
+def test_item_without_a_date_forms_its_own_day(spark, shop):
+    undated = spark.createDataFrame([(9, 105, 5, 11, "Complete", None, 30.0)], shop["items"].schema)
+    enriched = silver_order_items(shop["items"].unionByName(undated), shop["products"])
+    rows = [tuple(r) for r in gold_revenue_summary(enriched).collect()]
+    assert rows[-1][:3] == (None, 1, 1)
+
+
+def test_top_churned_breaks_ties_by_lower_id(spark, shop):
+    # Six invented customers with equal spend, all lapsed.
+    users = spark.createDataFrame(
+        [(100 + k, f"P{k}", "Q", f"p{k}@example.com", "F", 30) for k in range(6)],
+        "id bigint, first_name string, last_name string, email string, gender string, age bigint",
+    ).select("*", *[F.lit(v).alias(c) for c, v in (("city", "X"), ("state", "Y"), ("country", "Z"))],
+             F.lit(ts("2023-01-01T00:00:00")).alias("created_at"), F.lit("Search").alias("traffic_source"))
+    items = spark.createDataFrame(
+        [(500 + k, 900 + k, 100 + k, 10, "Complete", ts("2024-01-01T00:00:00"), 600.0) for k in range(6)],
+        shop["items"].schema,
+    )
+    c360 = gold_customer_360(silver_customers(users), silver_order_items(items, shop["products"]), AS_OF)
+    assert [r["full_name"] for r in report_top_churned(c360).collect()] == [f"P{k} Q" for k in range(5)]
