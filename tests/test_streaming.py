@@ -160,3 +160,36 @@ def test_churn_alerts_match_a_brute_force_scan(spark, arrivals):
         and (r["last"] + dt.timedelta(days=91)) <= watermark.date()
     }
     assert {a["customer_id"] for a in alerts} == expected
+
+
+def test_leakage_summary_over_several_batches_matches_batch(spark, arrivals):
+    from marginwatch.operators.gold import gold_customer_360
+    from marginwatch.operators.leakage import gold_revenue_leakage
+    from marginwatch.operators.reports import report_leakage_summary
+    from marginwatch.operators.silver import silver_customers
+
+    root, paths = arrivals
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = os.path.join(work, "inbox")
+    products = read_raw(spark, data_dir("odd"), "products")
+    customers = silver_customers(read_raw(spark, data_dir("odd"), "users"))
+
+    def run():
+        return pipeline.stream_leakage_summary(
+            raw_stream(spark, inbox, "order_items", max_files_per_trigger=2),
+            products,
+            customers,
+            os.path.join(work, "state"),
+            os.path.join(work, "incidents"),
+            os.path.join(work, "checkpoint"),
+            "2025-01-01",
+        )
+
+    _grow(inbox, paths, 2)
+    run()
+    _grow(inbox, paths, 5)
+    got = run()
+    items = silver_order_items(read_raw(spark, data_dir("odd"), "order_items"), products)
+    c360 = gold_customer_360(customers, items, "2025-01-01")
+    expected = report_leakage_summary(gold_revenue_leakage(items, c360))
+    assert _sorted(got) == _sorted(expected)
