@@ -193,3 +193,29 @@ def test_leakage_summary_over_several_batches_matches_batch(spark, arrivals):
     c360 = gold_customer_360(customers, items, "2025-01-01")
     expected = report_leakage_summary(gold_revenue_leakage(items, c360))
     assert _sorted(got) == _sorted(expected)
+
+
+def test_quality_monitor_counts_every_rule_across_batches(spark, arrivals):
+    from marginwatch.sources.store import TableStore
+    from marginwatch.streaming.jobs import STREAM_QUALITY_MONITOR_SQL
+    from tests.support import duck_rows
+
+    root, paths = arrivals
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = os.path.join(work, "inbox")
+    orders_inbox = os.path.join(work, "orders")
+    os.makedirs(orders_inbox)
+    orders = pq.read_table(os.path.join(data_dir("odd"), "shop_orders.parquet"))
+    half = orders.num_rows // 2
+    pq.write_table(orders.slice(0, half), os.path.join(orders_inbox, "a.parquet"))
+    pq.write_table(orders.slice(half), os.path.join(orders_inbox, "b.parquet"))
+    _grow(inbox, paths, 5)
+    got = pipeline.stream_quality_monitor(
+        raw_stream(spark, inbox, "order_items", max_files_per_trigger=2),
+        raw_stream(spark, orders_inbox, "shop_orders", max_files_per_trigger=1),
+        read_raw(spark, data_dir("odd"), "products"),
+        TableStore(spark, os.path.join(work, "wh")),
+        os.path.join(work, "checkpoint"),
+    )
+    _, expected = duck_rows(data_dir("odd"), STREAM_QUALITY_MONITOR_SQL)
+    assert _sorted(got) == sorted((tuple(r) for r in expected), key=repr)
