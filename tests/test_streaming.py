@@ -219,3 +219,21 @@ def test_quality_monitor_counts_every_rule_across_batches(spark, arrivals):
     )
     _, expected = duck_rows(data_dir("odd"), STREAM_QUALITY_MONITOR_SQL)
     assert _sorted(got) == sorted((tuple(r) for r in expected), key=repr)
+
+
+def test_hourly_windows_count_late_rows_across_batches(spark, arrivals):
+    from marginwatch.streaming.jobs import STREAM_HOURLY_REVENUE_SQL
+    from tests.support import _norm, duck_rows
+
+    root, paths = arrivals
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = os.path.join(work, "inbox")
+    for upto in (2, 5):
+        _grow(inbox, paths, upto)
+        got = pipeline.stream_hourly_revenue(
+            raw_stream(spark, inbox, "order_items", max_files_per_trigger=1),
+            os.path.join(work, "state"),
+            os.path.join(work, "checkpoint"),
+        )
+    _, expected = duck_rows(data_dir("odd"), STREAM_HOURLY_REVENUE_SQL)
+    assert _sorted(got) == sorted((tuple(_norm(x) for x in r) for r in expected), key=repr)
