@@ -125,10 +125,12 @@ def quarantined_rows(table: DataFrame, rules: list) -> DataFrame:
 def column_profile(table_name: str, df: DataFrame) -> DataFrame:
     """Null, blank and distinct counts and the value range of every column.
 
-    One aggregate pass per table; Spark plans the exact distinct counts of all
-    columns together (an expand-and-aggregate that combines map-side).
+    Two aggregate passes per table: plain counts and ranges in one, the exact
+    distinct counts of all columns in the other (Spark expands each row once per
+    column for those; keeping the plain aggregates out of that expansion makes
+    the expanded rows narrow). Each pass yields one row, unpivoted to one row
+    per column and joined by column position.
     """
-    aggs = [F.count(F.lit(1)).alias("_total")]
 
     def as_text(value, field):
         if isinstance(field.dataType, TimestampType):
@@ -137,36 +139,48 @@ def column_profile(table_name: str, df: DataFrame) -> DataFrame:
             return F.date_format(utc, "yyyy-MM-dd HH:mm:ss.SSSSSS")
         return value.cast("string")
 
-    for i, field in enumerate(df.schema):
+    fields = list(df.schema)
+    plain = [F.count(F.lit(1)).alias("_total")]
+    for i, field in enumerate(fields):
         c = F.col(f"`{field.name}`")
         is_string = isinstance(field.dataType, StringType)
         blank = F.count_if(F.regexp_like(c, F.lit(r"^\s*$"))) if is_string else F.lit(0).cast("bigint")
-        aggs += [
+        plain += [
             F.count_if(c.isNull()).alias(f"_null{i}"),
             blank.alias(f"_blank{i}"),
-            F.count_distinct(c).alias(f"_distinct{i}"),
             as_text(F.min(c), field).alias(f"_min{i}"),
             as_text(F.max(c), field).alias(f"_max{i}"),
         ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.col(f"_null{i}").alias("null_rows"),
-            F.col(f"_blank{i}").cast("bigint").alias("blank_rows"),
-            F.col(f"_distinct{i}").alias("distinct_values"),
-            F.col(f"_min{i}").alias("min_value"),
-            F.col(f"_max{i}").alias("max_value"),
-        )
-        for i, field in enumerate(df.schema)
-    ]
-    return wide.select(F.col("_total"), F.explode(F.array(*rows)).alias("c")).select(
+    ranges = df.agg(*plain).select(
+        F.col("_total"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("pos"),
+                        F.lit(field.name).alias("column_name"),
+                        F.col(f"_null{i}").alias("null_rows"),
+                        F.col(f"_blank{i}").cast("bigint").alias("blank_rows"),
+                        F.col(f"_min{i}").alias("min_value"),
+                        F.col(f"_max{i}").alias("max_value"),
+                    )
+                    for i, field in enumerate(fields)
+                ]
+            )
+        ).alias("r"),
+    ).select("_total", "r.*")
+    distinct = df.agg(*[F.count_distinct(F.col(f"`{f.name}`")).alias(f"_d{i}") for i, f in enumerate(fields)]).select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("pos"), F.col(f"_d{i}").alias("distinct_values")) for i in range(len(fields))])
+        ).alias("d")
+    ).select("d.*")
+    return ranges.join(distinct, "pos").orderBy("pos").select(
         F.lit(table_name).alias("table_name"),
-        "c.column_name",
+        "column_name",
         F.col("_total").alias("total_rows"),
-        "c.null_rows",
-        "c.blank_rows",
-        "c.distinct_values",
-        "c.min_value",
-        "c.max_value",
+        "null_rows",
+        "blank_rows",
+        "distinct_values",
+        "min_value",
+        "max_value",
     )
