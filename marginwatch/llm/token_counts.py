@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -53,10 +54,9 @@ def byte_letters() -> list[str]:
     return letters
 
 
-def load_merges(path: str) -> MergeTable:
-    """Read a ``.json`` vocabulary with byte-level BPE merges."""
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
+def parse_merges(text: str) -> MergeTable:
+    """The merge rules in the text of a ``.json`` vocabulary with byte-level BPE."""
+    spec = json.loads(text)
     vocab = spec["model"]["vocab"]
     merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
     pairs = np.array([vocab[a] << 32 | vocab[b] for a, b in merges], dtype=np.int64)
@@ -142,6 +142,12 @@ class TokenCounter:
         return counts
 
 
+@lru_cache(maxsize=1)
+def _counter(spec: str) -> TokenCounter:
+    """Workers outlive their tasks, so the next task starts with the pre-tokens already met."""
+    return TokenCounter(parse_merges(spec))
+
+
 def token_count(text: Column, vocabulary: str) -> Column:
     """Tokens of ``text`` under the byte-level BPE file ``vocabulary``.
 
@@ -149,11 +155,12 @@ def token_count(text: Column, vocabulary: str) -> Column:
     special strings inside a text count as one token each, and nothing is truncated. A null or
     empty text has no tokens.
     """
-    table = load_merges(vocabulary)
+    with open(vocabulary, encoding="utf-8") as file:
+        spec = file.read()
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(table)
+        counter = _counter(spec)
         for texts in batches:
             yield pd.Series(counter.count(texts.tolist()), dtype="int64")
 

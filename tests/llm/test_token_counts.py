@@ -1,11 +1,12 @@
 import os
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marginwatch.llm.token_counts import TokenCounter, load_merges, token_count
+from marginwatch.llm.token_counts import TokenCounter, parse_merges, token_count
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 #: Made-up odd texts: white space runs, contractions, scripts, special strings, long runs.
@@ -26,7 +27,7 @@ def test_counts_equal_the_tokenizer(reference):
     texts = ODD + ["".join(rng.choices(letters, k=rng.randrange(1, 300))) for _ in range(500)]
     texts += ["".join(chr(rng.choice([rng.randrange(1, 0x3000), 32])) for _ in range(300)) for _ in range(200)]
     expected = [len(e.ids) for e in reference.encode_batch(texts, add_special_tokens=False)]
-    assert TokenCounter(load_merges(VOCABULARY)).count(texts) == expected
+    assert TokenCounter(parse_merges(Path(VOCABULARY).read_text())).count(texts) == expected
 
 
 def test_column_handles_null_and_empty_tables(docs_of, reference):
