@@ -10,8 +10,10 @@ equal length.
 
 from __future__ import annotations
 
+import os
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,10 +25,13 @@ from tokenizers import Tokenizer
 
 from marginwatch.llm.common import stored
 
-#: Words remembered by one worker with their ids; bounds the memory, not the result.
-REMEMBERED = 400_000
+#: Words and parts of words remembered by one worker with their ids; bounds the memory, not the result.
+REMEMBERED = 800_000
 #: Characters of text that are tokenized together.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 2_000_000
+#: A word in Latin letters (without U+0130, whose lower case ends in a mark) and the symbols
+#: after it, between which tokens always end.
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]+)")
 #: Pieces numbered by one task of the ranking.
 RANK_ROWS = 100_000
 
@@ -35,22 +40,40 @@ class WordEncoder:
     """Token ids of texts, word by word, for vocabularies that drop white space."""
 
     def __init__(self, spec: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps the cores busy
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        fresh = list(set().union(*words).difference(self.known))
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        parts = {word: self._parts(word) for word in set().union(*words).difference(self.words)}
+        self._learn({part for own in parts.values() for part in own})
+        self.words.update((word, b"".join(map(self.parts.__getitem__, own))) for word, own in parts.items())
+        return [b"".join(map(self.words.__getitem__, own)) for own in words]
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """Strings that are tokenized alone and recur more often than the word as written."""
+        found = _WORD.fullmatch(word)
+        stem, symbols = found.groups() if found else (word, "")
+        if stem.isascii() and stem.isalpha():
+            stem = stem.lower()
+        return (stem, symbols) if symbols else (stem,)
+
+    def _learn(self, parts: set[str]) -> None:
+        if len(self.parts) > REMEMBERED // 2:
+            self.parts.clear()
+        fresh = list(parts.difference(self.parts))
         for at in range(0, len(fresh), 10_000):
             part = fresh[at : at + 10_000]
             ids = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, ids, strict=True))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            self.parts.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, ids, strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -62,8 +85,8 @@ def _encoder(spec: str) -> WordEncoder:
 def token_ids(text: Column, vocabulary: str, end_id: int = 0) -> Column:
     """Ids of ``text`` followed by ``end_id``, as packed little-endian 32-bit numbers.
 
-    ``vocabulary`` is a ``.json`` file whose pre-tokenizer drops white space, so that a text has
-    the ids of its words. A null or empty text has ``end_id`` alone.
+    ``vocabulary`` is a ``.json`` file for lower case whose pre-tokenizer drops white space and
+    parts letters from symbols, so that a text has the ids of its words. A null or empty text has ``end_id`` alone.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = file.read()
@@ -122,17 +145,34 @@ def fullest(counts: dict[int, int], room: int) -> Counter:
     return used
 
 
+def longest_first(counts: dict[int, int], room: int) -> Counter:
+    """Lengths taken from the longest down as long as they fit."""
+    used = Counter()
+    for length in sorted(counts, reverse=True):
+        if n := min(counts[length], room // length):
+            used[length] = n
+            room -= n * length
+    return used
+
+
 def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
     """Rows (length, first rank, per sequence, first sequence, first offset), sorted by the first two.
 
     Pieces of a length from the first rank on lie ``per sequence`` to a sequence, side by side.
+    Filling each sequence as far as possible can use up short pieces too early when there are few
+    of them, so the plan is also made with the longest pieces first, and the shorter one is taken.
     """
+    return min((_plan(counts, capacity, fill) for fill in (fullest, longest_first)), key=lambda p: p[0])[1]
+
+
+def _plan(counts: dict[int, int], capacity: int, fill: Callable[[dict[int, int], int], Counter]) -> tuple[int, np.ndarray]:
+    """Number of sequences, and the plan, when ``fill`` completes each sequence."""
     left = {length: n for length, n in counts.items() if n}
     ranks, plan, sequence = Counter(), [], 0
     while left:
         longest = max(left)
         rest = {**left, longest: left[longest] - 1}
-        used = fullest({k: n for k, n in rest.items() if n}, capacity - longest)
+        used = fill({k: n for k, n in rest.items() if n}, capacity - longest)
         used[longest] += 1
         times = min(left[length] // n for length, n in used.items())
         offset = 0
@@ -144,7 +184,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
             if not left[length]:
                 del left[length]
         sequence += times
-    return np.array(sorted(plan), dtype=np.int64).reshape(-1, 5)
+    return sequence, np.array(sorted(plan), dtype=np.int64).reshape(-1, 5)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

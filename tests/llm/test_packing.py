@@ -41,7 +41,7 @@ def test_documents_come_back_from_their_sequences(docs_of):
     rng = random.Random(4)
     reference = Tokenizer.from_file(VOCABULARY)
     # Made-up odd texts: accents to be composed, other white space, special strings.
-    words = ["Straße", "été", "ΣΟΦΟΣ", "a\xa0b", "x\x1cy", "don't", "12,5", "<|endoftext|>", "\t", "", "🙂!!", "word"]
+    words = ["Straße", "été", "ΣΟΦΟΣ", "a\xa0b", "x\x1cy", "don't", "12,5", "<|endoftext|>", "\t", "", "🙂!!", "word", "Word.,", "WORD'", "ΣΑΣ!", "x_y_", "½%", "é́!", "a''s", "İ?"]
     pairs = [(i, " ".join(rng.choices(words, k=rng.randrange(0, 400)))) for i in range(150)]
     pairs += [(200, None), (201, ""), (202, "long " * 5000 + "end"), (None, "no id\nat all"), (3, pairs[3][1]), (203, "x" * 5000)]
     pieces = cut_pieces(docs_of(pairs), token_ids(F.col("text"), VOCABULARY))
@@ -60,5 +60,12 @@ def test_documents_come_back_from_their_sequences(docs_of):
         assert sequences[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)] == bytes(r.ids)
     total = sum(r.length for r in rows)
     assert sum(map(len, sequences.values())) == 4 * total and max(map(len, sequences.values())) <= 4 * 2048
-    assert len(sequences) <= -(-total // 2048) + 1
+    bins = []  # first fit, longest first
+    for length in sorted((r.length for r in rows), reverse=True):
+        at = next((i for i, room in enumerate(bins) if room >= length), None)
+        if at is None:
+            bins.append(2048 - length)
+        else:
+            bins[at] -= length
+    assert len(sequences) <= len(bins)
     assert pack(cut_pieces(docs_of([]), token_ids(F.col("text"), VOCABULARY))).count() == 0
