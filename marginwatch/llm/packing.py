@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer
 from marginwatch.llm.common import stored
 
 #: Words and parts of words remembered by one worker with their ids; bounds the memory, not the result.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 #: Characters of text that are tokenized together.
 GROUP_CHARS = 2_000_000
 #: A word in Latin letters (without U+0130, whose lower case ends in a mark) and the symbols
@@ -69,11 +70,16 @@ class WordEncoder:
     def _learn(self, parts: set[str]) -> None:
         if len(self.parts) > REMEMBERED // 2:
             self.parts.clear()
-        fresh = list(parts.difference(self.parts))
-        for at in range(0, len(fresh), 10_000):
-            part = fresh[at : at + 10_000]
+        fresh = parts.difference(self.parts)
+        plain = {part for part in fresh if part.isascii() and part.isalpha()}
+        # Words in plain lower-case letters are their own normal form, so the model takes them as they are.
+        tokenize = self.tokenizer.model.tokenize
+        self.parts.update((word, array("I", [t.id for t in tokenize(word)]).tobytes()) for word in plain)
+        others = list(fresh - plain)
+        for at in range(0, len(others), 10_000):
+            part = others[at : at + 10_000]
             ids = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.parts.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, ids, strict=True))
+            self.parts.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, ids, strict=True))
 
 
 @lru_cache(maxsize=1)
