@@ -15,7 +15,6 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,7 @@ from tokenizers import Tokenizer
 
 from marginwatch.llm.common import stored
 
-#: Words and parts of words remembered by one worker with their ids; bounds the memory, not the result.
+#: Words and parts of words remembered by one task with their ids; bounds the memory, not the result.
 REMEMBERED = 600_000
 #: Characters of text that are tokenized together.
 GROUP_CHARS = 2_000_000
@@ -82,12 +81,6 @@ class WordEncoder:
             self.parts.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, ids, strict=True))
 
 
-@lru_cache(maxsize=1)
-def _encoder(spec: str) -> WordEncoder:
-    """Workers outlive their tasks, so the next task starts with the words already met."""
-    return WordEncoder(spec)
-
-
 def token_ids(text: Column, vocabulary: str, end_id: int = 0) -> Column:
     """Ids of ``text`` followed by ``end_id``, as packed little-endian 32-bit numbers.
 
@@ -100,7 +93,7 @@ def token_ids(text: Column, vocabulary: str, end_id: int = 0) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(spec)
+        encoder = WordEncoder(spec)
         for texts in batches:
             filled = texts.fillna("").tolist()
             sizes = np.fromiter(map(len, filled), np.int64, len(filled)).cumsum() // GROUP_CHARS

@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -142,12 +141,6 @@ class TokenCounter:
         return counts
 
 
-@lru_cache(maxsize=1)
-def _counter(spec: str) -> TokenCounter:
-    """Workers outlive their tasks, so the next task starts with the pre-tokens already met."""
-    return TokenCounter(parse_merges(spec))
-
-
 def token_count(text: Column, vocabulary: str) -> Column:
     """Tokens of ``text`` under the byte-level BPE file ``vocabulary``.
 
@@ -160,7 +153,7 @@ def token_count(text: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _counter(spec)
+        counter = TokenCounter(parse_merges(spec))
         for texts in batches:
             yield pd.Series(counter.count(texts.tolist()), dtype="int64")
 
