@@ -6,7 +6,8 @@
 ``refresh`` rebuilds every table and exits with status 2 when a quality check
 fails (tables stay written, reports are withheld), so a scheduler can retry or
 alert. ``job`` runs ``NAME`` (any ``<name>_job`` of the job modules) and
-writes its result as Parquet to ``--out``.
+writes its result as Parquet to ``--out``; the job ``quality_gate`` also exits
+with status 2 when a check failed.
 """
 
 from __future__ import annotations
@@ -59,8 +60,14 @@ def main(argv: list[str] | None = None) -> int:
             print(failure, file=sys.stderr)
             return 2
         result.reports["leakage_summary"].show(truncate=False)
+        result.reports["top_churned"].show(truncate=False)
         return 0
     find_job(args.name)(spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
+    if args.name == "quality_gate":
+        failed = [row["check_name"] for row in spark.read.parquet(args.out).collect()]
+        if failed:
+            print("failed checks: " + ", ".join(failed), file=sys.stderr)
+            return 2
     return 0
 
 

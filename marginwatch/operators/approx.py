@@ -76,12 +76,14 @@ def approx_price_quantiles_by_category(items: DataFrame, accuracy: int = 10000)
 def sampled_margin_audit(items: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Revenue and below-cost loss per status, estimated from a Bernoulli sample.
 
-    Each row is kept independently with probability ``fraction``; the same seed
-    over the same input gives the same sample. Sums are scaled by
-    ``1 / fraction``.
+    Each distinct row is kept with probability ``fraction``, decided by a hash of
+    the seed and the row's values. The same seed over the same rows gives the
+    same sample, however they are split into files and partitions. Sums are
+    scaled by ``1 / fraction``.
     """
     scale = F.lit(1 / fraction)
-    sample = items.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *items.columns), F.lit(1_000_000))
+    sample = items.where(draw < round(fraction * 1_000_000))
     return sample.groupBy("status").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.coalesce(F.sum(money("sale_price")), F.lit(0)).cast("double") * scale).alias("est_revenue"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marginwatch.functions.columns import change_time, status_rank
 
@@ -30,12 +31,9 @@ def version_order(stage_columns=STAGE_COLUMNS, status: str = "status", columns:
 def latest_versions(df: DataFrame, key: str, stage_columns=STAGE_COLUMNS) -> DataFrame:
     """One row per non-NULL ``key``: its newest version, all columns unchanged."""
     columns = df.columns
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*columns), version_order(stage_columns, columns=columns)).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in columns])
-    )
+    newest_first = Window.partitionBy(key).orderBy(version_order(stage_columns, columns=columns).desc())
+    keyed = df.where(F.col(key).isNotNull())
+    return keyed.withColumn("_version", F.row_number().over(newest_first)).where("_version = 1").select(*columns)
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, stage_columns=STAGE_COLUMNS) -> DataFrame:

@@ -100,7 +100,7 @@ def rfm_scores(metrics: DataFrame, as_of: dt.date | str | None = None, buckets:
     ranked = global_row_number(base, [F.col("recency_days").desc(), F.col("customer_id")], "_r")
     ranked = global_row_number(ranked, [F.col("frequency"), F.col("customer_id")], "_f")
     ranked = global_row_number(ranked, [F.col("monetary"), F.col("customer_id")], "_m")
-    scored = ranked.withColumn("_n", F.lit(base.count()))
+    scored = ranked.withColumn("_n", F.lit(ranked.count()))
     return scored.select(
         "customer_id",
         "recency_days",
@@ -177,8 +177,9 @@ def spend_anomaly_customers(order_items: DataFrame, min_months: int = 6, sigmas:
     """Customers whose latest month of spend is far above their earlier months.
 
     Monthly spend is summed exactly; the earlier months' mean and population
-    deviation come from exact sums of values and squares, so no per-customer
-    list is ever gathered.
+    deviation come from sums of values and squares, so no per-customer list is
+    ever gathered. A customer whose earlier months are all equal has no
+    deviation and is never flagged.
     """
     monthly = (
         order_items.where(
@@ -190,7 +191,10 @@ def spend_anomaly_customers(order_items: DataFrame, min_months: int = 6, sigmas:
         .groupBy("user_id", month_start(utc_date("created_at")).alias("month"))
         .agg(F.sum(money("sale_price")).alias("spend"))
     )
-    per_user = monthly.groupBy("user_id").agg(
+    last_month = F.max("month").over(Window.partitionBy("user_id"))
+    earlier = monthly.withColumn("earlier", F.when(F.col("month") < last_month, F.col("spend")))
+    per_user = earlier.groupBy("user_id").agg(
+        (F.max("earlier") > F.min("earlier")).alias("varies"),
         F.count(F.lit(1)).alias("months"),
         F.max("month").alias("last_month"),
         F.max_by("spend", "month").alias("last_spend"),
@@ -203,12 +207,11 @@ def spend_anomaly_customers(order_items: DataFrame, min_months: int = 6, sigmas:
     mean = hist_sum / hist_n
     var = (hist_sq.cast("double") - hist_sum.cast("double") * hist_sum.cast("double") / hist_n) / hist_n
     std = F.sqrt(F.greatest(var, F.lit(0.0)))
-    flagged = per_user.where(F.col("months") >= min_months).select(
+    flagged = per_user.where((F.col("months") >= min_months) & F.col("varies")).select(
         "user_id", "last_month", "last_spend", mean.alias("history_mean"), std.alias("history_std")
     )
     return flagged.where(
-        (F.col("history_std") > 0)
-        & (F.col("last_spend").cast("double") > F.col("history_mean").cast("double") + sigmas * F.col("history_std"))
+        F.col("last_spend").cast("double") > F.col("history_mean").cast("double") + sigmas * F.col("history_std")
     ).select("user_id", "last_month", r2("last_spend").alias("last_spend"), r2("history_mean").alias("history_mean"))
 
 

@@ -333,13 +333,13 @@ marked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY month DESC
                   count(*) OVER (PARTITION BY user_id) AS months FROM monthly),
 hist AS (
     SELECT user_id, avg(CAST(spend AS DOUBLE)) AS m, stddev_pop(CAST(spend AS DOUBLE)) AS sd,
-           sum(spend) AS s, count(*) AS k
+           sum(spend) AS s, count(*) AS k, min(spend) AS lo, max(spend) AS hi
     FROM marked WHERE rn > 1 GROUP BY user_id),
 last AS (SELECT user_id, month, spend FROM marked WHERE rn = 1 AND months >= 6)
 SELECT l.user_id, CAST(l.month AS DATE) AS last_month, {q.r2('l.spend')} AS last_spend,
        {q.round_div('CAST(h.s * 1000000 AS HUGEINT)', 'h.k * 10000', 2)} AS history_mean
 FROM last l JOIN hist h USING (user_id)
-WHERE h.sd > 0 AND CAST(l.spend AS DOUBLE) > h.m + 3 * h.sd"""
+WHERE h.lo < h.hi AND CAST(l.spend AS DOUBLE) > h.m + 3 * h.sd"""
 
 INVALID_AGE_BY_COUNTRY_SQL = f"""
 WITH {q.silver_customers_cte()}
@@ -461,7 +461,7 @@ FROM silver_items WHERE is_sold_below_cost GROUP BY 1, 2"""
 
 LEAKAGE_BY_COUNTRY_SQL = f"""
 {_C360}, {q.leakage_cte()},
-countries AS (SELECT DISTINCT CAST(customer_id AS VARCHAR) AS entity_id, country FROM c360)
+countries AS (SELECT CAST(customer_id AS VARCHAR) AS entity_id, min(country) AS country FROM c360 GROUP BY 1)
 SELECT c.country, l.leakage_type, count(*) AS incidents, {q.r2(f"sum({q.dec('l.leakage_amount')})")} AS leakage
 FROM leakage l LEFT JOIN countries c USING (entity_id)
 WHERE l.leakage_type IN ('high_return_customer', 'churned_high_value')

@@ -23,7 +23,7 @@ from marginwatch.operators.leakage import (
     leakage_high_return,
     leakage_sold_below_cost,
 )
-from marginwatch.operators.quality import QualityGateError, enforce_quality, failed_checks, quality_checks
+from marginwatch.operators.quality import failed_checks, quality_checks
 from marginwatch.operators.reports import report_leakage_summary, report_top_churned
 from marginwatch.operators.silver import silver_customers, silver_order_items, silver_orders, silver_products
 from marginwatch.plans import sqltext as q
@@ -205,12 +205,7 @@ def quality_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`~marginwatch.operators.quality.enforce_quality` raises on the same
     results; this job returns them so a scheduler can show what blocked the run.
     """
-    results = _check_results(Inputs(spark, data_dir)).cache()
-    try:
-        enforce_quality(results)
-    except QualityGateError:
-        pass
-    return failed_checks(results)
+    return failed_checks(_check_results(Inputs(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- refresh

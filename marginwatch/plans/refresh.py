@@ -41,14 +41,21 @@ REFRESH_TABLES = [
 ]
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, store: TableStore) -> dict[str, DataFrame]:
+def bronze_ingest(
+    spark: SparkSession, data_dir: str, store: TableStore, until: str | None = None
+) -> dict[str, DataFrame]:
     """Snapshot the four raw extracts unchanged (all rows, all columns).
 
     Each source is checked for its required columns first; a missing one stops
-    the ingest before anything is written.
+    the ingest before anything is written. ``until`` names the last table to write.
     """
     sources = {name: read_raw(spark, data_dir, name) for name in RAW_TABLES}
-    return {name: store.write(df, "bronze", name) for name, df in sources.items()}
+    written = {}
+    for name, df in sources.items():
+        written[name] = store.write(df, "bronze", name)
+        if name == until:
+            break
+    return written
 
 
 def table_row_counts(spark: SparkSession, tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
@@ -112,7 +119,8 @@ def full_refresh(
     """
     run_date = resolve_as_of(as_of)
     stored: dict[tuple[str, str], DataFrame] = {}
-    for name, df in bronze_ingest(spark, data_dir, store).items():
+    last = until.removeprefix("bronze.") if until else None
+    for name, df in bronze_ingest(spark, data_dir, store, last).items():
         stored[("bronze", name)] = df
         if until == f"bronze.{name}":
             return RefreshResult(run_date, stored)
