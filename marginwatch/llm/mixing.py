@@ -99,7 +99,7 @@ def schedule(
     )
 
     bits = 1 << 40
-    each = sized.join(plan, "source").withColumn("pass", F.explode(F.sequence(F.lit(0), (F.ceil("times") - 1).cast("int"))))
+    each = sized.join(F.broadcast(plan), "source").withColumn("pass", F.explode(F.sequence(F.lit(0), (F.ceil("times") - 1).cast("int"))))
     shuffled = F.pmod(F.xxhash64("id_hash", "text_hash", "pass", F.lit(seed)), F.lit(bits))
     each = each.withColumn("shuffled", shuffled).withColumn("block", F.floor(F.col("shuffled") * F.col("blocks") / bits))
     block = ["source", "pass", "block"]

@@ -147,7 +147,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     n_words, n_repeat = F.col("measures.n_words"), F.col("measures.n_repeat_words")
     base = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
     exceeded = [F.coalesce(rate > F.col("cutoffs")[rule], F.lit(False)) for rule, rate in rates().items()]
-    judged = measured.withColumn("stratum", stratum()).join(cutoffs, "stratum", "left")
+    # A language has cutoffs only if it has over a hundred good labels, which bounds this table.
+    judged = measured.withColumn("stratum", stratum()).join(F.broadcast(cutoffs), "stratum", "left")
     return judged.select(
         *[measured[c] for c in measured.columns],
         base.alias("base_failed"),
