@@ -70,6 +70,23 @@ class _Fs:
         p, fs = self._path(path)
         fs.create(p, False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file that appears under its name only when complete."""
+        folder, name = path.rsplit("/", 1)
+        unfinished, fs = self._path(f"{folder}/.{name}")
+        out = fs.create(unfinished, False)
+        out.write(bytearray(text, "utf-8"))
+        out.close()
+        if not fs.rename(unfinished, self._path(path)[0]):
+            raise OSError(f"cannot publish {path}")
+
+    def read_text(self, path: str) -> str:
+        p, fs = self._path(path)
+        source = fs.open(p)
+        text = self._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+        source.close()
+        return text
+
     def exists(self, path: str) -> bool:
         p, fs = self._path(path)
         return bool(fs.exists(p))

@@ -17,7 +17,7 @@ from marginwatch.streaming.state import raw_stream, stream_path
 
 # Bumped whenever a stream's state or sink layout changes, so a new layout
 # starts from a fresh checkpoint instead of resuming an incompatible one.
-STATE_LAYOUT = 1
+STATE_LAYOUT = 2
 
 
 class StreamFolders:
@@ -89,14 +89,12 @@ def stream_leakage_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_churn_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = StreamFolders(spark, data_dir, "churn_alerts")
-    return pipeline.stream_churn_alerts(f.stream(), f.sink, f.checkpoint)
+    return pipeline.stream_churn_alerts(f.stream(), f.state, f.checkpoint, f.inputs.as_of)
 
 
 def stream_late_item_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = StreamFolders(spark, data_dir, "late_item_restatement")
-    return pipeline.stream_late_item_restatement(
-        f.stream(), f.inputs.raw("products"), f.state, f.sink, f.checkpoint
-    )
+    return pipeline.stream_late_item_restatement(f.stream(), f.inputs.raw("products"), f.state, f.checkpoint)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, for tests)

@@ -2,10 +2,13 @@
 
 Every stream keeps its progress in a checkpoint folder and is started with an
 ``availableNow`` trigger: it processes what has arrived and stops, and the next
-run resumes after the last committed micro-batch. Late items are never dropped:
-the exact daily and per-customer measures need every row, so their state holds
-one row per (day, order) or (customer, order), partitioned and merged as shown
-in :mod:`marginwatch.streaming.state`.
+run resumes after the last committed micro-batch.
+
+The summaries hold no state in Spark. Each micro-batch is reduced to additive
+measures, stored once (see :mod:`marginwatch.sources.batches`), and the result
+is their sum. Late items therefore count however late they come, and a replayed
+micro-batch changes nothing. Run :func:`compact_partials` now and then to merge
+the measures of many small micro-batches.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marginwatch.functions.columns import MONEY, is_invalid_status, money, r2, utc_date
 from marginwatch.operators.gold import customer_360_from_metrics
@@ -24,10 +28,19 @@ from marginwatch.operators.leakage import (
 )
 from marginwatch.operators.silver import silver_order_items
 from marginwatch.plans.maintenance import read_current, upsert_current
-from marginwatch.sources.partitioned import PART, in_folders, touched_folders
-from marginwatch.streaming.state import merge_running_totals, read_state, run_available
+from marginwatch.sources.batches import BATCH, compact_batches, publish_batch, published_rows
+from marginwatch.streaming.state import run_available
 
-CUSTOMER_BUCKETS = 64
+DAY_PARTIALS = (
+    "order_date date, order_id bigint, _rows bigint, _sale decimal(28,6), _gm decimal(28,6), "
+    "_mp decimal(28,6), _mp_n bigint, _below bigint, _leak decimal(28,6)"
+)
+CUSTOMER_PARTIALS = (
+    "customer_id bigint, order_id bigint, _rows bigint, _sale decimal(28,6), _sale_n bigint, _last date, "
+    "_first date, _returns bigint, _gm decimal(28,6), _below bigint, _leak decimal(28,6)"
+)
+HOUR_PARTIALS = "window_start timestamp, _rows bigint, _sale decimal(28,6)"
+SPEND_PARTIALS = "customer_id bigint, order_date date, _sale decimal(28,6)"
 
 # ---------------------------------------------------------------- partial measures
 
@@ -71,9 +84,9 @@ def _narrow(total: Column) -> Column:
 
 
 def summary_from_partials(partials: DataFrame) -> DataFrame:
-    """Daily revenue summary from (order date, order id) partials."""
+    """Daily revenue summary from the (order date, order id) partials of all batches."""
     return partials.groupBy("order_date").agg(
-        F.count("order_id").alias("total_orders"),
+        F.count_distinct("order_id").alias("total_orders"),
         F.sum("_rows").alias("total_items"),
         r2(F.sum("_sale")).alias("total_revenue"),
         r2(F.sum("_gm")).alias("total_margin"),
@@ -84,9 +97,9 @@ def summary_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def metrics_from_partials(partials: DataFrame) -> DataFrame:
-    """Customer lifetime metrics from (customer, order id) partials."""
+    """Customer lifetime metrics from the (customer, order id) partials of all batches."""
     return partials.groupBy("customer_id").agg(
-        F.count("order_id").alias("total_orders"),
+        F.count_distinct("order_id").alias("total_orders"),
         r2(F.sum("_sale")).alias("total_spent"),
         r2(F.try_divide(_narrow(F.sum("_sale")), F.sum("_sale_n"))).alias("avg_order_value"),
         F.max("_last").alias("last_order_date"),
@@ -97,89 +110,79 @@ def metrics_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def _month_part() -> Column:
-    return F.trunc(F.col("order_date"), "month")
+# ---------------------------------------------------------------- running tables
+
 
+def compact_partials(spark: SparkSession, state: str, schema: str, keys: list[str]) -> None:
+    """Merge the stored measures of all micro-batches so far into one row per key.
 
-def _customer_bucket() -> Column:
-    return F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
+    The log of restated days needs the single micro-batches, so leave its
+    measures uncompacted.
+    """
+    merge = {"_last": F.max, "_first": F.min}
 
+    def combine(partials: DataFrame) -> DataFrame:
+        fields = [f for f in partials.schema if f.name not in (*keys, BATCH)]
+        sums = [merge.get(f.name, F.sum)(f.name).cast(f.dataType).alias(f.name) for f in fields]
+        return partials.groupBy(*keys).agg(*sums)
 
-# ---------------------------------------------------------------- running tables
+    compact_batches(spark, state, schema, combine)
 
 
-def run_day_partials(item_stream: DataFrame, products: DataFrame, state: str, checkpoint: str) -> None:
-    """Keep (order date, order id) partials current as items arrive."""
-    partials = silver_order_items(item_stream, products).groupBy("order_date", "order_id").agg(*day_order_partials())
-    writer = partials.writeStream.outputMode("update").foreachBatch(
-        merge_running_totals(state, ["order_date", "order_id"], _month_part())
-    )
-    run_available(writer, checkpoint)
+def run_day_partials(item_stream: DataFrame, products: DataFrame, state: str, checkpoint: str) -> DataFrame:
+    """Store the (order date, order id) measures of arriving items; returns all stored ones."""
 
+    def store(items: DataFrame, batch_id: int) -> None:
+        enriched = silver_order_items(items, products)
+        publish_batch(enriched.groupBy("order_date", "order_id").agg(*day_order_partials()), state, batch_id)
 
-def read_day_partials(spark: SparkSession, state: str) -> DataFrame:
-    schema = (
-        "order_date date, order_id bigint, _rows bigint, _sale decimal(28,6), _gm decimal(28,6), "
-        "_mp decimal(28,6), _mp_n bigint, _below bigint, _leak decimal(28,6), _part date"
-    )
-    return read_state(spark, state, schema)
+    run_available(item_stream.writeStream.foreachBatch(store), checkpoint)
+    return published_rows(item_stream.sparkSession, state, DAY_PARTIALS)
 
 
-def run_customer_partials(item_stream: DataFrame, products: DataFrame, state: str, checkpoint: str, on_batch=None):
-    """Keep (customer, order id) partials current as items arrive.
+def run_customer_partials(
+    item_stream: DataFrame, products: DataFrame, state: str, checkpoint: str, on_batch=None
+) -> DataFrame:
+    """Store the (customer, order id) measures of arriving items; returns all stored ones.
 
-    ``on_batch(updates, batch_id)`` runs after each merge with the updated rows,
-    e.g. to refresh the customers they touch.
+    ``on_batch(items, batch_id)`` runs after each micro-batch is stored, e.g. to
+    refresh the customers it touches.
     """
-    partials = (
-        silver_order_items(item_stream, products).groupBy("customer_id", "order_id").agg(*customer_order_partials())
-    )
-    merge = merge_running_totals(state, ["customer_id", "order_id"], _customer_bucket())
 
-    def apply(updates: DataFrame, batch_id: int) -> None:
-        # The batch feeds the merge and the follow-up step: compute it once.
-        updates = updates.persist()
-        merge(updates, batch_id)
+    def store(items: DataFrame, batch_id: int) -> None:
+        enriched = silver_order_items(items, products)
+        publish_batch(enriched.groupBy("customer_id", "order_id").agg(*customer_order_partials()), state, batch_id)
         if on_batch is not None:
-            on_batch(updates, batch_id)
-        updates.unpersist()
+            on_batch(items, batch_id)
 
-    run_available(partials.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-
-
-CUSTOMER_PARTIALS_SCHEMA = (
-    "customer_id bigint, order_id bigint, _rows bigint, _sale decimal(28,6), _sale_n bigint, _last date, "
-    "_first date, _returns bigint, _gm decimal(28,6), _below bigint, _leak decimal(28,6), _part int"
-)
+    run_available(item_stream.writeStream.foreachBatch(store), checkpoint)
+    return published_rows(item_stream.sparkSession, state, CUSTOMER_PARTIALS)
 
 
 def stream_revenue_summary(item_stream: DataFrame, products: DataFrame, state: str, checkpoint: str) -> DataFrame:
     """The daily revenue summary kept current by the item stream."""
-    run_day_partials(item_stream, products, state, checkpoint)
-    return summary_from_partials(read_day_partials(item_stream.sparkSession, state))
+    return summary_from_partials(run_day_partials(item_stream, products, state, checkpoint))
 
 
 def stream_customer_metrics(item_stream: DataFrame, products: DataFrame, state: str, checkpoint: str) -> DataFrame:
     """Customer lifetime metrics kept current by the item stream."""
-    run_customer_partials(item_stream, products, state, checkpoint)
-    return metrics_from_partials(read_state(item_stream.sparkSession, state, CUSTOMER_PARTIALS_SCHEMA))
+    return metrics_from_partials(run_customer_partials(item_stream, products, state, checkpoint))
 
 
 def stream_hourly_revenue(item_stream: DataFrame, state: str, checkpoint: str) -> DataFrame:
     """Items and revenue per one-hour event-time window, late rows included."""
-    hourly = (
-        item_stream.where(F.col("created_at").isNotNull())
-        .groupBy(F.window("created_at", "1 hour").start.alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("item_rows"), F.sum(money("sale_price")).alias("_rev"))
-    )
-    writer = hourly.writeStream.outputMode("update").foreachBatch(
-        merge_running_totals(state, ["window_start"], F.trunc(utc_date("window_start"), "month"))
-    )
-    run_available(writer, checkpoint)
-    stored = read_state(
-        item_stream.sparkSession, state, "window_start timestamp, item_rows bigint, _rev decimal(28,6), _part date"
-    )
-    return stored.select("window_start", "item_rows", r2("_rev").alias("revenue"))
+
+    def store(items: DataFrame, batch_id: int) -> None:
+        hourly = (
+            items.where(F.col("created_at").isNotNull())
+            .groupBy(F.window("created_at", "1 hour").start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("_rows"), F.sum(money("sale_price")).alias("_sale"))
+        )
+        publish_batch(hourly, state, batch_id)
+
+    run_available(item_stream.writeStream.foreachBatch(store), checkpoint)
+    stored = published_rows(item_stream.sparkSession, state, HOUR_PARTIALS)
+    return stored.groupBy("window_start").agg(F.sum("_rows").alias("item_rows"), r2(F.sum("_sale")).alias("revenue"))
 
 
 def stream_below_cost_alerts(item_stream: DataFrame, products: DataFrame, sink: str, checkpoint: str) -> DataFrame:
@@ -270,20 +273,16 @@ def stream_leakage_summary(
 ) -> DataFrame:
     """Running incidents and loss per leakage type as items arrive.
 
-    Below-cost incidents add up from the (customer, order) partials; the
-    customer signals of every customer a micro-batch touches are recomputed
-    from its partials and replace that customer's stored incidents.
+    Below-cost incidents add up from the (customer, order) partials. The
+    customer signals of every customer a micro-batch touches are computed
+    anew from all partials; a customer's latest ones count.
     """
     spark = item_stream.sparkSession
 
-    def refresh_customers(updates: DataFrame, batch_id: int) -> None:
-        touched = updates.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        buckets = touched_folders(touched.withColumn(PART, _customer_bucket()))
-        partials = (
-            read_state(spark, state, CUSTOMER_PARTIALS_SCHEMA)
-            .where(in_folders(buckets))
-            .join(touched, "customer_id", "left_semi")
-        )
+    def refresh_customers(items: DataFrame, batch_id: int) -> None:
+        touched = items.where("id IS NOT NULL AND user_id IS NOT NULL").select(F.col("user_id").alias("customer_id"))
+        touched = touched.distinct()
+        partials = published_rows(spark, state, CUSTOMER_PARTIALS).join(touched, "customer_id", "left_semi")
         profiles = customers.join(touched, "customer_id", "left_semi")
         c360 = customer_360_from_metrics(profiles, metrics_from_partials(partials), as_of)
         rows = (
@@ -291,168 +290,122 @@ def stream_leakage_summary(
             .unionByName(leakage_churned_high_value(c360))
             .select(F.col("entity_id").cast("bigint").alias("customer_id"), "leakage_type", "leakage_amount")
         )
-        # A touched customer without incidents keeps one empty marker row, which
-        # also clears incidents it had before.
-        markers = touched.join(rows.select("customer_id"), "customer_id", "left_anti").select(
-            "customer_id", F.lit(None).cast("string").alias("leakage_type"), F.lit(None).cast("double").alias("leakage_amount")
+        # One empty row for every touched customer clears incidents it had before.
+        cleared = touched.select(
+            "customer_id",
+            F.lit(None).cast("string").alias("leakage_type"),
+            F.lit(None).cast("double").alias("leakage_amount"),
         )
-        merge_running_totals(incidents, ["customer_id"], _customer_bucket())(rows.unionByName(markers), batch_id)
+        publish_batch(rows.unionByName(cleared), incidents, batch_id)
 
-    run_customer_partials(item_stream, products, state, checkpoint, on_batch=refresh_customers)
-    partials = read_state(spark, state, CUSTOMER_PARTIALS_SCHEMA)
+    partials = run_customer_partials(item_stream, products, state, checkpoint, on_batch=refresh_customers)
     below = partials.agg(
         F.sum("_below").alias("total_incidents"), r2(F.coalesce(F.sum("_leak"), F.lit(0).cast(MONEY))).alias("total_leakage")
     ).where(F.col("total_incidents") > 0).select(
         F.lit("sold_below_cost").alias("leakage_type"), "total_incidents", "total_leakage"
     )
-    stored = read_state(
-        spark, incidents, "customer_id bigint, leakage_type string, leakage_amount double, _part int"
-    )
+    stored = published_rows(spark, incidents, "customer_id bigint, leakage_type string, leakage_amount double")
+    latest = F.max(BATCH).over(Window.partitionBy("customer_id"))
     customer_types = (
-        stored.where(F.col("leakage_type").isNotNull())
+        stored.withColumn("_latest", latest)
+        .where((F.col(BATCH) == F.col("_latest")) & F.col("leakage_type").isNotNull())
         .groupBy("leakage_type")
         .agg(F.count(F.lit(1)).alias("total_incidents"), r2(F.sum(money("leakage_amount"))).alias("total_leakage"))
     )
     return below.unionByName(customer_types).orderBy(F.col("total_leakage").desc(), "leakage_type")
 
 
-
 # ---------------------------------------------------------------- restatements
 
 
-def stream_late_item_restatement(
-    item_stream: DataFrame, products: DataFrame, state: str, log: str, checkpoint: str
-) -> DataFrame:
-    """Keep the daily summary current and log every restatement of a day that
-    had already been published when late items for it arrived.
+def restated_days(partials: DataFrame) -> DataFrame:
+    """Days whose figures a later micro-batch changed: one row per day and such
+    micro-batch, with the figures before and after it.
 
-    Each log row holds the day, the micro-batch that changed it, and the
-    figures before and after. The log is partitioned by micro-batch, so a
-    replayed batch rewrites its own rows only.
+    "Before" is the sum of all earlier micro-batches, so the rows depend only
+    on what was stored, not on when or how often a micro-batch ran.
     """
-    spark = item_stream.sparkSession
-    partials = silver_order_items(item_stream, products).groupBy("order_date", "order_id").agg(*day_order_partials())
-    merge = merge_running_totals(state, ["order_date", "order_id"], _month_part())
-    figures = ["total_orders", "total_items", "total_revenue", "total_margin", "revenue_leakage_amount"]
-
-    def restate(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist()
-        touched = updates.select(F.col("order_date").alias("_day")).distinct().persist()
-        months = in_folders(touched_folders(updates.withColumn(PART, _month_part())))
-
-        def touched_days():
-            stored = read_day_partials(spark, state).where(months)
-            return stored.join(touched, F.col("order_date").eqNullSafe(F.col("_day")), "left_semi")
-
-        before = (
-            summary_from_partials(touched_days())
-            .select("order_date", *[F.col(c).alias(f"previous_{c}") for c in figures])
-            .checkpoint(eager=True)
-        )
-        merge(updates, batch_id)
-        after = summary_from_partials(touched_days()).select("order_date", *[F.col(c).alias(f"restated_{c}") for c in figures])
-        changed = F.lit(False)
-        for c in figures:
-            changed = changed | ~F.col(f"previous_{c}").eqNullSafe(F.col(f"restated_{c}"))
-        rows = (
-            before.join(after, before["order_date"].eqNullSafe(after["order_date"]))
-            .where(changed)
-            .select(before["order_date"], *[f"previous_{c}" for c in figures], *[f"restated_{c}" for c in figures])
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    first_seen = F.min(BATCH).over(Window.partitionBy("order_date", "order_id"))
+    daily = (
+        partials.withColumn("_first_seen", first_seen)
+        .groupBy("order_date", BATCH)
+        .agg(
+            F.count(F.when(F.col(BATCH) == F.col("_first_seen"), F.col("order_id"))).alias("total_orders"),
+            F.sum("_rows").alias("total_items"),
+            F.sum("_sale").alias("total_revenue"),
+            F.sum("_gm").alias("total_margin"),
+            F.coalesce(F.sum("_leak"), F.lit(0).cast(MONEY)).alias("revenue_leakage_amount"),
         )
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log)
-        touched.unpersist()
-        updates.unpersist()
-
-    run_available(partials.writeStream.outputMode("update").foreachBatch(restate), checkpoint)
-    schema = (
-        "order_date date, "
-        + ", ".join(f"previous_{c} {t}" for c, t in zip(figures, ["bigint", "bigint", "double", "double", "double"]))
-        + ", "
-        + ", ".join(f"restated_{c} {t}" for c, t in zip(figures, ["bigint", "bigint", "double", "double", "double"]))
-        + ", batch_id bigint"
     )
-    return read_state(spark, log, schema)
+    counts = ["total_orders", "total_items"]
+    amounts = ["total_revenue", "total_margin", "revenue_leakage_amount"]
+    by_batch = Window.partitionBy("order_date").orderBy(BATCH)
+    upto = {f"restated_{c}": F.sum(c).over(by_batch) for c in counts}
+    upto |= {f"restated_{c}": r2(F.sum(c).over(by_batch)) for c in amounts}
+    before = {f"previous_{c}": F.lag(f"restated_{c}").over(by_batch) for c in counts + amounts}
+    return (
+        daily.withColumns(upto)
+        .withColumns(before)
+        .where(F.col("previous_total_items").isNotNull())
+        .select("order_date", *before, *upto, F.col(BATCH).alias("batch_id"))
+    )
 
 
-# ---------------------------------------------------------------- churn alerts
+def stream_late_item_restatement(item_stream: DataFrame, products: DataFrame, state: str, checkpoint: str) -> DataFrame:
+    """Log of published days that late items restated, from :func:`restated_days`."""
+    return restated_days(run_day_partials(item_stream, products, state, checkpoint))
 
-CHURN_STATE = "last_micros long, spend_micros long, alerted boolean"
-CHURN_ALERTS = "customer_id long, last_order_date date, total_spent double, alert_date date"
-_DAY_MS = 86_400_000
 
+# ---------------------------------------------------------------- churn alerts
 
-def _churn_tracker(churn_days: int, high_value: float):
-    """Per-customer state function: latest item instant, spend, alert sent."""
-    import pandas as pd
 
-    threshold = int(round(high_value * 1_000_000))
+def churn_alerts(
+    spend: DataFrame, as_of: dt.date | str | None = None, churn_days: int = 90, high_value: float = 500
+) -> DataFrame:
+    """One alert for each time a customer who had spent more than ``high_value``
+    went more than ``churn_days`` days without an item, up to the run date.
 
-    def alert(key, last_micros, spend_micros):
-        last_day = dt.date(1970, 1, 1) + dt.timedelta(days=last_micros // 86_400_000_000)
-        return pd.DataFrame(
-            {
-                "customer_id": [key[0]],
-                "last_order_date": [last_day],
-                "total_spent": [round(spend_micros / 1_000_000, 2)],
-                "alert_date": [last_day + dt.timedelta(days=churn_days + 1)],
-            }
+    ``spend`` has amounts per customer and day. A customer who came back later
+    keeps the alert of the lapse. Items dated after the run date raise none.
+    """
+    today = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+    days = Window.partitionBy("customer_id").orderBy("order_date")
+    return (
+        spend.groupBy("customer_id", "order_date")
+        .agg(F.sum("_sale").alias("_sale"))
+        .select(
+            "customer_id",
+            F.col("order_date").alias("last_order_date"),
+            r2(F.sum("_sale").over(days)).alias("total_spent"),
+            F.date_add("order_date", churn_days + 1).alias("alert_date"),
+            F.lead("order_date").over(days).alias("_next"),
         )
-
-    def track(key, batches, state):
-        if state.hasTimedOut:
-            last, spend, alerted = state.get
-            if not alerted and spend > threshold:
-                yield alert(key, last, spend)
-            state.update((last, spend, True))
-            return
-        last, spend, alerted = state.get if state.exists else (None, 0, False)
-        for pdf in batches:
-            newest = int(pdf["_micros"].max())
-            if last is None or newest > last:
-                if last is None or newest // 86_400_000_000 > last // 86_400_000_000:
-                    alerted = False
-                last = newest
-            spend += int(pdf["_spend"].sum())
-        state.update((last, spend, alerted))
-        due_ms = (last // 86_400_000_000 + churn_days + 1) * _DAY_MS
-        if due_ms > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(due_ms)
-        elif not alerted and spend > threshold:
-            state.update((last, spend, True))
-            yield alert(key, last, spend)
-
-    return track
+        .where((F.col("total_spent") > high_value) & (F.col("alert_date") <= today))
+        .where(F.col("_next").isNull() | (F.col("_next") > F.col("alert_date")))
+        .drop("_next")
+    )
 
 
 def stream_churn_alerts(
     item_stream: DataFrame,
-    sink: str,
+    state: str,
     checkpoint: str,
+    as_of: dt.date | str | None = None,
     churn_days: int = 90,
     high_value: float = 500,
-    lateness: str = "45 days",
 ) -> DataFrame:
-    """Alert once when a customer whose spend exceeds ``high_value`` goes more
-    than ``churn_days`` days (in event time) without an item.
+    """The alerts of :func:`churn_alerts` over all items that have arrived.
 
-    Each customer's state is three numbers, updated chunk by chunk, and an
-    event-time timer fires when the watermark passes the churn date; a new
-    item re-arms the timer. Items later than ``lateness`` behind the watermark
-    no longer move a customer's timer.
+    Late items count whenever they come: one that fills a gap takes back its alert.
     """
-    events = (
-        item_stream.where(F.col("id").isNotNull() & F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-        .select(
-            F.col("user_id").alias("customer_id"),
-            "created_at",
-            F.unix_micros("created_at").alias("_micros"),
-            F.coalesce((money("sale_price") * 1_000_000).cast("long"), F.lit(0).cast("long")).alias("_spend"),
+
+    def store(items: DataFrame, batch_id: int) -> None:
+        spend = (
+            items.where("id IS NOT NULL AND user_id IS NOT NULL AND created_at IS NOT NULL")
+            .groupBy(F.col("user_id").alias("customer_id"), utc_date("created_at").alias("order_date"))
+            .agg(F.sum(money("sale_price")).alias("_sale"))
         )
-        .withWatermark("created_at", lateness)
-    )
-    alerts = events.groupBy("customer_id").applyInPandasWithState(
-        _churn_tracker(churn_days, high_value), CHURN_ALERTS, CHURN_STATE, "append", "EventTimeTimeout"
-    )
-    run_available(alerts.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return read_state(item_stream.sparkSession, sink, CHURN_ALERTS)
+        publish_batch(spend, state, batch_id)
+
+    run_available(item_stream.writeStream.foreachBatch(store), checkpoint)
+    return churn_alerts(published_rows(item_stream.sparkSession, state, SPEND_PARTIALS), as_of, churn_days, high_value)

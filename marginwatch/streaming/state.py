@@ -1,22 +1,10 @@
-"""Stream sources and idempotent state tables for Structured Streaming jobs.
-
-Streaming aggregations run in ``update`` mode: each micro-batch emits the
-running totals of the keys it touched. :func:`merge_running_totals` writes them
-into a partitioned state table, replacing rows by key inside the touched
-partitions only. Because the emitted rows are totals, not increments, replaying
-a micro-batch after a restart rewrites the same values: the state table is
-exactly-once even though the write itself is not transactional.
-"""
+"""Sources and runs of the Structured Streaming jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from marginwatch.sources.raw import DECLARED_SCHEMAS
-from marginwatch.sources.partitioned import exists, merge_into_partitions, read_partitioned, replace_by_keys
 from marginwatch.sources.store import _Fs
 
 
@@ -38,30 +26,6 @@ def raw_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def state_exists(spark: SparkSession, path: str) -> bool:
-    return exists(spark, path)
-
-
-def read_state(spark: SparkSession, path: str, schema) -> DataFrame:
-    return read_partitioned(spark, path, schema)
-
-
-def merge_running_totals(
-    path: str, keys: list[str], partition: Column | None = None
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing state rows by ``keys``.
-
-    ``partition`` (an expression on the update rows) names the folder each key
-    lives in; only folders holding updated keys are read and rewritten.
-    """
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        folder = partition if partition is not None else F.lit(0)
-        merge_into_partitions(path, updates, folder, replace_by_keys(keys))
-
-    return merge
-
-
 def run_available(query_writer, checkpoint: str):
     """Start a stream that processes everything available, then stops.
 

@@ -7,12 +7,12 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from marginwatch.operators.gold import customer_order_metrics, gold_revenue_summary
 from marginwatch.operators.leakage import leakage_sold_below_cost
 from marginwatch.operators.silver import silver_order_items
-from marginwatch.sources.raw import read_raw
+from marginwatch.sources.raw import DECLARED_SCHEMAS, read_raw
+from marginwatch.sources.batches import published_rows
 from marginwatch.streaming import pipeline
 from marginwatch.streaming.state import raw_stream
 from tests.support import data_dir
@@ -70,6 +70,11 @@ def test_revenue_summary_resumes_without_double_counting(spark, arrivals):
     expected = gold_revenue_summary(silver_order_items(items, products))
     assert _sorted(run()) == _sorted(expected)
     assert _sorted(result) == _sorted(expected)
+    state = os.path.join(work, "state")
+    pipeline.compact_partials(spark, state, pipeline.DAY_PARTIALS, ["order_date", "order_id"])
+    compacted = published_rows(spark, state, pipeline.DAY_PARTIALS)
+    assert compacted.count() == compacted.select("order_date", "order_id").distinct().count()
+    assert _sorted(run()) == _sorted(expected)
 
 
 def test_customer_metrics_match_batch(spark, arrivals):
@@ -122,7 +127,6 @@ def test_late_items_restate_published_days(spark, arrivals):
             raw_stream(spark, inbox, "order_items", max_files_per_trigger=1),
             products,
             os.path.join(work, "state"),
-            os.path.join(work, "log"),
             os.path.join(work, "checkpoint"),
         )
 
@@ -133,33 +137,56 @@ def test_late_items_restate_published_days(spark, arrivals):
     # Every restated day was published by an earlier batch and changed.
     assert log.count() > 0
     assert log.where("previous_total_items >= restated_total_items").count() == 0
-
-
-def test_churn_alerts_match_a_brute_force_scan(spark, arrivals):
-    """With the whole history in one run, alerts go to customers whose last
-    item is more than 90 days before the final watermark and who spent > 500."""
-    root, paths = arrivals
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    inbox = os.path.join(work, "inbox")
-    _grow(inbox, paths, 5)
-    alerts = pipeline.stream_churn_alerts(
-        raw_stream(spark, inbox, "order_items"), os.path.join(work, "sink"), os.path.join(work, "cp"),
-        lateness="0 seconds",
-    ).collect()
-    items = read_raw(spark, data_dir("odd"), "order_items").where(
-        "id IS NOT NULL AND user_id IS NOT NULL AND created_at IS NOT NULL"
-    )
-    watermark = items.agg(F.max("created_at")).first()[0]
-    per_user = items.groupBy("user_id").agg(
-        F.to_date(F.max("created_at")).alias("last"), F.sum(F.col("sale_price").cast("decimal(18,6)")).alias("spend")
-    )
+    # The last figures of a restated day are those of the daily summary.
+    summary = gold_revenue_summary(silver_order_items(read_raw(spark, data_dir("odd"), "order_items"), products))
+    final = {r["order_date"]: (r["total_orders"], r["total_items"], r["total_revenue"]) for r in summary.collect()}
+    last = {r["order_date"]: r for r in log.orderBy("batch_id").collect()}
+    for day, r in last.items():
+        assert (r["restated_total_orders"], r["restated_total_items"], r["restated_total_revenue"]) == final[day]
+
+
+def _item(id_, user, day, price):
+    """An invented item row of the raw extract."""
+    created = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    return (id_, id_, user, 1, None, "Complete", created, None, None, None, price)
+
+
+def test_churn_alerts_do_not_depend_on_how_items_arrive(spark):
+    rows = [
+        # A date far ahead from a wrong clock, which must not silence anyone.
+        _item(1, 1, "2025-03-05", 20.0),
+        # Spent 900, lapsed and never came back.
+        _item(2, 2, "2024-01-10", 900.0),
+        # Lapsed for four years, came back, and lapsed again.
+        _item(3, 3, "2019-05-01", 900.0),
+        _item(4, 3, "2023-05-01", 50.0),
+        # Passed 500 only with the second item; its 91st day is the run date.
+        _item(5, 4, "2024-09-20", 400.0),
+        _item(6, 4, "2024-10-02", 200.0),
+        # One day short of a lapse, and too little spent.
+        _item(7, 5, "2024-10-03", 900.0),
+        _item(8, 6, "2020-01-01", 500.0),
+        # Bought again on the 91st day.
+        _item(9, 7, "2024-09-01", 900.0),
+        _item(10, 7, "2024-12-01", 1.0),
+    ]
     expected = {
-        r["user_id"]
-        for r in per_user.collect()
-        if r["spend"] is not None and float(r["spend"]) > 500
-        and (r["last"] + dt.timedelta(days=91)) <= watermark.date()
+        (2, dt.date(2024, 1, 10), 900.0, dt.date(2024, 4, 10)),
+        (3, dt.date(2019, 5, 1), 900.0, dt.date(2019, 7, 31)),
+        (3, dt.date(2023, 5, 1), 950.0, dt.date(2023, 7, 31)),
+        (4, dt.date(2024, 10, 2), 600.0, dt.date(2025, 1, 1)),
     }
-    assert {a["customer_id"] for a in alerts} == expected
+    for order in (rows, rows[::-1]):
+        for size in (3, 10):
+            work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            inbox = os.path.join(work, "inbox")
+            for start in range(0, len(order), size):
+                arrived = spark.createDataFrame(order[start : start + size], DECLARED_SCHEMAS["order_items"])
+                arrived.coalesce(1).write.mode("append").parquet(inbox)
+                alerts = pipeline.stream_churn_alerts(
+                    raw_stream(spark, inbox, "order_items"), f"{work}/state", f"{work}/cp", "2025-01-01"
+                )
+            assert {tuple(r) for r in alerts.collect()} == expected
 
 
 def test_leakage_summary_over_several_batches_matches_batch(spark, arrivals):
