@@ -230,14 +230,21 @@ def revenue_by_traffic_source(items: DataFrame, customers: DataFrame) -> DataFra
 
     An item matches every distinct (source, signup year) profile of its
     customer id; an item without a known customer has NULL source and year.
+    Items are summed per customer before the join, so that a customer with very
+    many of them weighs no more than others.
     """
     profiles = customers.select(
         F.col("customer_id").alias("_cid"), "traffic_source", F.year("signup_date").cast("int").alias("signup_year")
     ).distinct()
-    joined = items.join(profiles, items["customer_id"] == F.col("_cid"), "left")
+    buyers = items.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(money("sale_price")).alias("_sale"),
+        F.sum(money("gross_margin")).alias("_gm"),
+    )
+    joined = buyers.join(profiles, buyers["customer_id"] == F.col("_cid"), "left")
     return joined.groupBy("traffic_source", "signup_year").agg(
-        F.count_distinct("customer_id").alias("buyers"),
-        F.count(F.lit(1)).alias("item_rows"),
-        r2(F.sum(money("sale_price"))).alias("revenue"),
-        r2(F.sum(money("gross_margin"))).alias("margin"),
+        F.count("customer_id").alias("buyers"),
+        F.sum("_rows").alias("item_rows"),
+        r2(F.sum("_sale")).alias("revenue"),
+        r2(F.sum("_gm")).alias("margin"),
     )

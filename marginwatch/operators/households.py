@@ -17,17 +17,25 @@ from marginwatch.operators.customers import email_key
 
 
 def link_keys(users: DataFrame) -> DataFrame:
-    """(customer_id, key) edges: one per shared-able email key and address."""
+    """(customer_id, key) edges for the emails and addresses that several ids share.
+
+    A key is named by the smallest id that holds it, so edges are two numbers
+    however long the address, and keys with the same holder merge early.
+    """
     keyed = users.where(F.col("id").isNotNull())
     email = email_key(F.col("email"))
-    by_email = keyed.where(email.isNotNull() & (email != "")).select(
-        F.col("id").alias("customer_id"), F.concat(F.lit("e:"), email).alias("key")
+    address = F.when(
+        F.col("street_address").isNotNull() & F.col("postal_code").isNotNull(),
+        F.concat(F.lit("a:"), F.to_json(F.struct("street_address", "postal_code"))),
     )
-    by_address = keyed.where(F.col("street_address").isNotNull() & F.col("postal_code").isNotNull()).select(
-        F.col("id").alias("customer_id"),
-        F.concat(F.lit("a:"), F.to_json(F.struct("street_address", "postal_code"))).alias("key"),
+    texts = F.array(F.when(email != "", F.concat(F.lit("e:"), email)), address)
+    held = (
+        keyed.select(F.col("id").alias("customer_id"), F.explode(texts).alias("text"))
+        .where(F.col("text").isNotNull())
+        .select("customer_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     )
-    return by_email.unionByName(by_address).distinct()
+    shared = held.groupBy("digest").agg(F.min("customer_id").alias("key"), F.max("customer_id").alias("_other"))
+    return held.join(shared.where("key <> _other"), "digest").select("customer_id", "key").distinct()
 
 
 def connected_labels(ids: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -58,7 +66,7 @@ def customer_household_linking(users: DataFrame, max_rounds: int = 100) -> DataF
     """One row per distinct customer id: its household (smallest linked id) and
     the household's number of distinct ids."""
     ids = users.where(F.col("id").isNotNull()).select(F.col("id").alias("customer_id")).distinct()
-    labels = connected_labels(ids, link_keys(users), max_rounds)
+    labels = connected_labels(ids, link_keys(users).checkpoint(), max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("household_id"), F.col("household_size").cast("bigint")
