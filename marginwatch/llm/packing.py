@@ -10,7 +10,6 @@ equal length.
 
 from __future__ import annotations
 
-import os
 import re
 from array import array
 from collections import Counter
@@ -24,61 +23,50 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from marginwatch.llm.common import stored
+from marginwatch.llm.token_counts import byte_letters
 
-#: Words and parts of words remembered by one task with their ids; bounds the memory, not the result.
+#: Words remembered by one task with their ids; bounds the memory, not the result.
 REMEMBERED = 600_000
-#: Characters of text that are tokenized together.
-GROUP_CHARS = 2_000_000
 #: A word in Latin letters (without U+0130, whose lower case ends in a mark) and the symbols
 #: after it, between which tokens always end.
-_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]+)")
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
+_BYTE_LETTERS = dict(enumerate(byte_letters()))
 #: Pieces numbered by one task of the ranking.
 RANK_ROWS = 100_000
 
 
-class WordEncoder:
-    """Token ids of texts, word by word, for vocabularies that drop white space."""
+class WordIds(dict[str, bytes]):
+    """Ids of words as little-endian unsigned 32-bit numbers, worked out when first asked for.
+
+    For vocabularies that drop white space, so that a text has the ids of its words.
+    """
 
     def __init__(self, spec: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps the cores busy
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        parts = {word: self._parts(word) for word in set().union(*words).difference(self.words)}
-        self._learn({part for own in parts.values() for part in own})
-        self.words.update((word, b"".join(map(self.parts.__getitem__, own))) for word, own in parts.items())
-        return [b"".join(map(self.words.__getitem__, own)) for own in words]
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """Strings that are tokenized alone and recur more often than the word as written."""
+        self.tokenize = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
         found = _WORD.fullmatch(word)
-        stem, symbols = found.groups() if found else (word, "")
-        if stem.isascii() and stem.isalpha():
-            stem = stem.lower()
-        return (stem, symbols) if symbols else (stem,)
-
-    def _learn(self, parts: set[str]) -> None:
-        if len(self.parts) > REMEMBERED // 2:
-            self.parts.clear()
-        fresh = parts.difference(self.parts)
-        plain = {part for part in fresh if part.isascii() and part.isalpha()}
-        # Words in plain lower-case letters are their own normal form, so the model takes them as they are.
-        tokenize = self.tokenizer.model.tokenize
-        self.parts.update((word, array("I", [t.id for t in tokenize(word)]).tobytes()) for word in plain)
-        others = list(fresh - plain)
-        for at in range(0, len(others), 10_000):
-            part = others[at : at + 10_000]
-            ids = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.parts.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, ids, strict=True))
+        if not found:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif found[2]:
+            ids = self[found[1]] + self[found[2]]
+        elif (lower := word.lower()) != word:
+            ids = self[lower]
+        else:
+            # Lower-case letters are their own normal form, so the model takes them as they are.
+            plain = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = array("I", [t.id for t in self.tokenize(plain)]).tobytes()
+        self[word] = ids
+        return ids
+
+    def of(self, text: str) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def token_ids(text: Column, vocabulary: str, end_id: int = 0) -> Column:
@@ -93,12 +81,9 @@ def token_ids(text: Column, vocabulary: str, end_id: int = 0) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = WordEncoder(spec)
+        words = WordIds(spec)
         for texts in batches:
-            filled = texts.fillna("").tolist()
-            sizes = np.fromiter(map(len, filled), np.int64, len(filled)).cumsum() // GROUP_CHARS
-            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(filled)]
-            yield pd.Series([x + end for a, b in zip(cuts, cuts[1:], strict=False) for x in encoder.encode(filled[a:b])], dtype=object)
+            yield pd.Series([words.of(text or "") + end for text in texts], dtype=object)
 
     return encode(text)
 
