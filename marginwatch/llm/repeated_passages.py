@@ -12,6 +12,10 @@ What is left is indexed in buckets of equal anchors. Slices are dealt to shards,
 own Burrows-Wheeler transform over half-passage symbols. The transforms are merged by refining
 their interleaving symbol by symbol; after each step, suffixes that agree so far form intervals,
 and intervals of whole passages with more than one member are the repeated passages.
+
+A common sentence can be the anchor of very many different slices. An anchor with more passages
+than a bucket should hold isn't indexed; its slices are cut again by longer anchors, at last by
+anchors as long as a passage, when only equal slices are left together.
 """
 
 from __future__ import annotations
@@ -58,9 +62,8 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
-def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of passages that share an anchor: first and last start of a passage, anchor hash."""
-    sample = max(1, length // 5)
+def anchors(data: bytes, length: int, sample: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of passages that share an anchor of ``sample`` bytes: first and last start of a passage, anchor hash."""
     window = length - sample + 1
     found = []
     for begin in range(0, len(data) - length + 1, SEGMENT):
@@ -142,19 +145,20 @@ def _runs(flags: np.ndarray) -> list[dict[str, int]]:
     return [{"a": a, "b": b - 1} for a, b in edges.reshape(-1, 2).tolist()]
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, anchor_bytes: int | None = None) -> DataFrame:
     """Repeated passages of each document as ``spans``, an array of (first, last) passage starts.
 
-    Rows are told apart by ``row_key``, given with the whole ``text``. Documents without repeated
-    passages are left out.
+    Rows are told apart by ``row_key``, given with the whole ``text`` (string or binary). Documents
+    without repeated passages are left out. Anchors have a fifth of a passage's length by default.
     """
+    anchor_bytes = anchor_bytes or max(1, length // 5)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [[np.empty(0, np.int64)] * 5]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 data = text.as_buffer().to_pybytes()
-                first, last, anchor = anchors(data, length)
+                first, last, anchor = anchors(data, length, anchor_bytes)
                 ends = zip(first.tolist(), (last + length).tolist(), strict=True)
                 slices = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in ends), np.uint64, len(first))
                 found.append([np.full(len(first), key), anchor, slices.view(np.int64), first, last])
@@ -166,19 +170,21 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     slices = sampled.groupBy("anchor", "slice").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("row_key", "first", "last")).alias("at")
     )
-    anchor = slices.groupBy("anchor").agg(F.count(F.lit(1)).alias("slices"), F.sum("times").alias("total")).where("total > 1")
-    slices = stored(slices.join(anchor, "anchor").drop("total"), "slices")
+    held = F.sum(F.col("at.last") - F.col("at.first") + 1)
+    anchor = slices.groupBy("anchor").agg(F.count(F.lit(1)).alias("slices"), F.sum("times").alias("total"), held.alias("held"))
+    slices = stored(slices.join(anchor.where("total > 1"), "anchor").drop("total"), "slices")
 
     # One occurrence of each slice that has others to be compared with is read from its document.
-    wanted = slices.where("slices > 1")
-    passages = wanted.agg(F.sum(F.col("at.last") - F.col("at.first") + 1)).first()[0] or 0
+    wanted = slices.where("slices > 1").withColumn("crowded", F.col("held") > BUCKET_PASSAGES)
+    passages, crowded = wanted.agg(held, F.max("crowded")).first()
     per_doc = wanted.groupBy(F.col("at.row_key").alias("row_key")).agg(
-        F.collect_list(F.struct("anchor", "slice", "at.first", "at.last")).alias("wanted")
+        F.collect_list(F.struct("anchor", "slice", "crowded", "at.first", "at.last")).alias("wanted")
     )
     texts = docs.select("row_key", "text").join(per_doc, "row_key").select("text", F.explode("wanted").alias("w"))
-    cut = F.substring(F.encode("text", "UTF-8"), F.col("w.first").cast("int") + 1, (F.col("w.last") - F.col("w.first")).cast("int") + length)
-    buckets = F.lit(passages // BUCKET_PASSAGES + 1)
-    parts = texts.select(F.pmod(F.xxhash64("w.anchor"), buckets).alias("bucket"), "w.anchor", "w.slice", cut.alias("part"))
+    size = (F.col("w.last") - F.col("w.first")).cast("int") + length
+    texts = texts.select("w.*", F.substring(F.col("text").cast("binary"), F.col("w.first").cast("int") + 1, size).alias("part"))
+    buckets = F.lit((passages or 0) // BUCKET_PASSAGES + 1)
+    parts = texts.where("NOT crowded").select(F.pmod(F.xxhash64("anchor"), buckets).alias("bucket"), "anchor", "slice", "part")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pd.DataFrame()
@@ -199,6 +205,12 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "anchor long, slice long, runs array<struct<a: long, b: long>>"),
         "compared",
     )
+    if crowded:
+        key = F.xxhash64("anchor", "slice")
+        longer = length if 2 * anchor_bytes > length else (anchor_bytes + length) // 2
+        again = repeated_spans(texts.where("crowded").select(key.alias("row_key"), F.col("part").alias("text")), length, longer)
+        keyed = wanted.where("crowded").select("anchor", "slice", key.alias("row_key"))
+        compared = compared.unionByName(keyed.join(again, "row_key").select("anchor", "slice", F.col("spans").alias("runs")))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), (F.col("at.last") - F.col("at.first")).alias("b")))
     verdicts = slices.where("times > 1").select("anchor", "slice", whole.alias("runs")).unionByName(
         compared.where(F.size("runs") > 0).join(slices.where("times = 1"), ["anchor", "slice"], "left_semi")

@@ -30,9 +30,10 @@ def test_merged_transforms_count_equal_passages():
     assert [t.tolist() for t in times] == [[seen[p] for p in zip(a.tolist(), b.tolist(), strict=True)] for a, b in parts]
 
 
-@pytest.mark.parametrize("length", [20, 33])
-def test_equals_looking_at_every_passage(docs_of, monkeypatch, length):
-    monkeypatch.setattr("marginwatch.llm.repeated_passages.BUCKET_PASSAGES", 900)
+# With small buckets, anchors are crowded and their slices are cut again by longer anchors.
+@pytest.mark.parametrize(("length", "bucket"), [(20, 900), (33, 900), (33, 40)])
+def test_equals_looking_at_every_passage(docs_of, monkeypatch, length, bucket):
+    monkeypatch.setattr("marginwatch.llm.repeated_passages.BUCKET_PASSAGES", bucket)
     monkeypatch.setattr("marginwatch.llm.repeated_passages.SHARD_PASSAGES", 100)
     rng = random.Random(length)
 
