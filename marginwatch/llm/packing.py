@@ -26,7 +26,7 @@ from marginwatch.llm.common import stored
 from marginwatch.llm.token_counts import byte_letters
 
 #: Words remembered by one task with their ids; bounds the memory, not the result.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 #: A word in Latin letters (without U+0130, whose lower case ends in a mark) and the symbols
 #: after it, between which tokens always end.
 _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
