@@ -65,7 +65,8 @@ def measures(text: Column) -> Column:
         for texts in batches:
             yield pd.DataFrame([measure_text(t) for t in texts], columns=MEASURES, dtype="int64")
 
-    return of(text)
+    # Otherwise the optimizer copies the call into every expression that uses a measure, each with its own workers.
+    return of.asNondeterministic()(text)
 
 
 def rates() -> dict[str, Column]:
