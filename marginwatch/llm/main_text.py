@@ -43,6 +43,8 @@ BOILERPLATE, CONTENT_TAG, CONTENT_WORD, TEXT_TAG, PER_WORD, LINKED, BASE = -12.0
 MOST_WORDS = 40
 #: Ties of neighbours: any two, and what shared containers add.
 ADJACENT, SIBLINGS = 0.2, 0.6
+#: A boilerplate mark around over half of a page's text is void if that is so many times the unmarked text.
+PREVAILS = 3
 _SCALE = 1000
 
 _TOKEN = re.compile(
@@ -57,23 +59,36 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "score", "linked", "in_content")
+    """An open element. ``mark`` is the nearest container marked as boilerplate, maybe itself."""
+
+    __slots__ = ("tag", "parent", "score", "linked", "in_content", "mark")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         self.tag, self.parent = tag, parent
         self.linked = tag == "a" or bool(parent and parent.linked)
         self.in_content = tag in CONTENT_TAGS or bool(parent and parent.in_content)
         words = {w.lower() for found in _NAMES.findall(attributes) for w in _WORD.findall(" ".join(found))} if attributes else set()
-        score = 0.0
-        if tag in BOILERPLATE_TAGS or (tag == "header" and not self.in_content) or words & BOILERPLATE_WORDS and tag not in ("body", "html"):
-            score += BOILERPLATE
-        elif tag in CONTENT_TAGS:
-            score += CONTENT_TAG
-        elif words & CONTENT_WORDS:
-            score += CONTENT_WORD
+        # Class names of an article tell its layout or topic ("has-sidebar"), not that it is boilerplate.
+        named = words & BOILERPLATE_WORDS and tag not in CONTENT_TAGS and tag not in ("html", "head", "body")
+        self.mark = parent.mark if parent else None
+        score = CONTENT_TAG if tag in CONTENT_TAGS else CONTENT_WORD if words & CONTENT_WORDS else 0.0
+        if tag in BOILERPLATE_TAGS or (tag == "header" and not self.in_content) or named:
+            self.mark = _Mark(self.mark, score)
+            score = 0.0
         self.score = score + (parent.score if parent else 0.0)
 
 
+class _Mark:
+    """A container marked as boilerplate; ``chars`` counts its text outside links."""
+
+    __slots__ = ("above", "depth", "chars", "own_chars", "unmarked_score", "void", "score")
+
+    def __init__(self, above: _Mark | None, unmarked_score: float):
+        self.above, self.depth = above, above.depth + 1 if above else 1
+        self.chars = self.own_chars = 0
+        self.unmarked_score, self.void, self.score = unmarked_score, False, 0.0
+
+
 def text_blocks(html: str) -> list[tuple[str, _Element, float]]:
     """Blocks in page order: text, container, and the share of its characters inside links."""
     blocks, parts, linked = [], [], 0
@@ -165,12 +180,61 @@ def source_side(supply: list[int], edges: list[tuple[int, int, int]]) -> list[bo
             room[b][a] += units
 
 
+def weigh_marks(blocks: list[tuple[str, _Element, float]]) -> None:
+    """Set the score of every boilerplate mark; marks around the page's main text are void.
+
+    A page-wide form or a wrapper named after its sidebar says nothing about the text inside. So a
+    mark is void if it holds most of the page's text, or the page's articles when none is unmarked,
+    unless there is much unmarked text beside it.
+    """
+    marks: dict[_Mark, None] = {}
+    articles: dict[str, dict[_Mark | None, None]] = {tag: {} for tag in CONTENT_TAGS}
+    seen: set[_Element] = set()
+    total = unmarked = 0
+    for text, container, linked in blocks:
+        chars = round(len(text) * (1 - linked))
+        total += chars
+        mark = container.mark
+        if mark:
+            mark.own_chars += chars
+        else:
+            unmarked += chars
+        while mark and mark not in marks:
+            marks[mark] = None
+            mark = mark.above
+        at = container
+        while at and at not in seen:
+            seen.add(at)
+            if at.tag in CONTENT_TAGS:
+                articles[at.tag][at.mark] = None
+            at = at.parent
+    outer_first = sorted(marks, key=lambda m: m.depth)
+    for mark in reversed(outer_first):
+        mark.chars += mark.own_chars
+        if mark.above:
+            mark.above.chars += mark.chars
+    for mark in outer_first:
+        if 2 * mark.chars > total and mark.chars > PREVAILS * unmarked and (not mark.above or mark.above.void):
+            mark.void = True
+            unmarked += mark.own_chars
+    around = articles["article"] or articles["main"]
+    fewest = min((m.depth if m else 0 for m in around), default=0)
+    for mark in around:
+        while mark and mark.depth <= fewest:
+            mark.void = mark.void or mark.chars > unmarked
+            mark = mark.above
+    for mark in outer_first:
+        mark.score = (mark.unmarked_score if mark.void else BOILERPLATE) + (mark.above.score if mark.above else 0.0)
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page, joined by line feeds; empty if there are none."""
     blocks = text_blocks(html or "")
+    weigh_marks(blocks)
     costs, ties = [], []
     for at, (text, container, linked) in enumerate(blocks):
-        score = BASE + container.score + LINKED * linked + PER_WORD * min(MOST_WORDS, text.count(" ") + 1)
+        score = BASE + container.score + (container.mark.score if container.mark else 0.0)
+        score += LINKED * linked + PER_WORD * min(MOST_WORDS, text.count(" ") + 1)
         score += TEXT_TAG if container.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") else 0.0
         costs.append(round(_SCALE * score))
         if at:

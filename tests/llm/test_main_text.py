@@ -48,3 +48,20 @@ def test_odd_pages(spark):
     got = [r.text for r in pages.select(main_text_column(F.col("html")).alias("text")).collect()]
     assert got[:2] == ["", ""] and got[5] == got[6] == "\n".join([PARAGRAPH] * 5000)
     assert pages.limit(0).select(main_text_column(F.col("html"))).count() == 0
+
+
+def test_marked_containers_around_the_main_text():
+    article, comment = f"<p>{PARAGRAPH} {PARAGRAPH}</p>" * 2, f"<p>{PARAGRAPH}</p>"
+    text = "\n".join([f"{PARAGRAPH} {PARAGRAPH}"] * 2)
+    beside = f"<nav><a href='/'>Home</a></nav><div class='comments'><div class='reply'><article>{comment}</article></div></div><footer>{PARAGRAPH}</footer>"
+    for page in (
+        f"<body><form id='page'><article>{article}</article>{beside}</form>",
+        f"<body><form id='page'><div>{article}</div>{beside}</form>",
+        f"<body><article class='post has-sidebar'>{article}</article>{beside}",
+        f"<body><form><main class='has-sidebar'>{article}</main>{beside}</form>",
+        f"<body><div class='has-sidebar'><div>{article}</div></div><footer>{PARAGRAPH}</footer>",
+        f"<body><div class='widget'><article>{article}</article></div>{beside}{f'<div class=promo>{PARAGRAPH}</div>' * 9}",
+        f"<body><div>{article}</div><div class='comments'>{comment * 9}</div>",
+        f"<body><div>{article}</div><aside><article>{comment}</article></aside>",
+    ):
+        assert main_text(page) == text, page
