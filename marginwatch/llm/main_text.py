@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
-HIDDEN = "script style noscript template svg iframe object head title select textarea button".split()
+HIDDEN = "script style noscript template svg iframe object title select textarea button".split()
 #: Elements that end the block before them.
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "

@@ -65,3 +65,9 @@ def test_marked_containers_around_the_main_text():
         f"<body><div>{article}</div><aside><article>{comment}</article></aside>",
     ):
         assert main_text(page) == text, page
+
+
+def test_head_without_an_end():
+    page = f"<html><head><meta charset=utf-8><title>Site</title><style>p{{}}</style><body><article><p>{PARAGRAPH}</p></article>"
+    assert main_text(page) == PARAGRAPH
+    assert main_text(page.replace("<body>", "")) == PARAGRAPH
