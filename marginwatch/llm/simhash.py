@@ -187,8 +187,8 @@ def close_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``max_bits`` bits, directly or over others.
 
-    Returns ``doc_id``, ``text_hash``, ``print`` (signed) and ``component_id``, the smallest
-    ``doc_id`` of the group. Words are compared without regard to A-Z case. A null, empty or
+    Returns ``doc_id``, ``text_hash``, ``print`` (signed), ``root`` (a fingerprint that tells the
+    group) and ``component_id``, the smallest ``doc_id`` of the group. Words are compared without regard to A-Z case. A null, empty or
     blank text has the fingerprint 0 and is linked like any other; repeated rows stay rows of
     their own; a group of rows without ``doc_id`` has no ``component_id``. An empty table gives
     an empty result.
@@ -205,19 +205,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
         "print", "least", F.coalesce("root", "print").alias("root")
     )
     groups = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    labels = linked.join(groups, "root").select(F.col("print").alias("of"), "component_id")
+    labels = linked.join(groups, "root").select(F.col("print").alias("of"), "root", "component_id")
     return prints.join(labels, F.col("print") == F.col("of")).drop("of")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents table with one row of each group: the one with the smallest ``doc_id``.
 
-    Of repeated rows with that ``doc_id`` the one with the smallest text hash stays, once. Texts
-    without words form a group like any other.
+    Of rows with that ``doc_id``, or of a group without any, the one with the smallest text hash
+    stays, once. Texts without words form a group like any other.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "component_id")
-    stay = first.agg(F.min("text_hash").alias("text_hash")).select(F.xxhash64("doc_id").alias("id_hash"), "text_hash")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("least")
+    first = near_duplicates(docs, shingle, max_bits).groupBy("root").agg(least)
+    stay = first.select(F.xxhash64("least.doc_id").alias("id_hash"), "least.text_hash")
     rows = docs.select(
         as_doc(docs), F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
     )

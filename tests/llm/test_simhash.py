@@ -81,3 +81,12 @@ def test_groups_and_survivors(docs_of):
     kept = one_of_each_group(docs_of(pairs)).select("doc_id").collect()
     assert sorted(r.doc_id or -1 for r in kept) == sorted(-1 if x == 10**9 else x for x in set(expected.values()))
     assert near_duplicates(docs_of([])).count() == 0
+
+
+def test_different_texts_stay_without_or_under_one_id(docs_of):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(500)], k=50)) for _ in range(5)]
+    pairs = [(None, texts[0]), (None, texts[1]), (None, texts[1].upper()), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[4]), (9, texts[4])]
+    kept = one_of_each_group(docs_of(pairs)).select("doc_id", "text").collect()
+    assert sorted(r.text.lower() for r in kept) == sorted(texts)
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 7, 7, 9]
