@@ -13,14 +13,15 @@ from marginwatch.sources.store import shared_dir
 BLANKS = " \t\n\x0b\x0c\r"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
     This cuts the lineage, so a lost executor costs at most the tasks of the running
-    stage. The table stays until the folder is cleaned by its owner.
+    stage. The table stays until the folder is cleaned by its owner. ``options`` are those of the
+    Parquet writer.
     """
     path = f"{shared_dir(df.sparkSession)}/corpus/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

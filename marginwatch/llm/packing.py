@@ -178,7 +178,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     lengths are told apart by document and piece; equal rows may change places with each other.
     An empty table gives an empty result.
     """
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces, "pieces", compression="zstd")  # token ids take a third less than with snappy
     # One number for each length: at most ``capacity`` rows.
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = plan_sequences(counts, capacity)
@@ -204,7 +204,18 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """The sequences themselves: ``sequence_id`` and ``ids``, the packed ids of its pieces in order."""
-    parts = F.transform(F.array_sort(F.collect_list(F.struct("offset", "ids"))), lambda p: p["ids"])
-    joined = F.aggregate(parts, F.lit(b"").cast("binary"), lambda a, b: F.concat(a, b))
-    return packed.groupBy("sequence_id").agg(joined.alias("ids"))
+    """The sequences themselves, one row each, from pieces that :func:`pack` has placed.
+
+    Returns ``sequence_id``, ``length`` (tokens), ``ids`` (the packed ids of its pieces in order)
+    and ``pieces``, an array of ``offset``, ``length``, ``doc_id``, ``piece`` and ``start``.
+    """
+    # Dealt out first, so that ids are gathered once and not before the shuffle as well.
+    dealt = packed.select("sequence_id", F.struct("offset", "length", "doc_id", "piece", "start", "ids").alias("part")).repartition("sequence_id")
+    parts = dealt.groupBy("sequence_id").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    last = F.element_at("parts", -1)
+    return parts.select(
+        "sequence_id",
+        (last["offset"] + last["length"]).alias("length"),
+        F.aggregate("parts", F.lit(b"").cast("binary"), lambda ids, p: F.concat(ids, p["ids"])).alias("ids"),
+        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"),
+    )
