@@ -6,6 +6,10 @@ piece left is placed, and a subset-sum over bitsets finds the combination of the
 that leaves the least slack. The combination is then used as often as the pieces last, which
 ends after a few thousand combinations. Pieces find their place by their rank among pieces of
 equal length.
+
+Tasks plan for groups of the pieces they hold and write the sequences that come out full. With a few
+thousand pieces to choose from, few others are left; those of all tasks are packed together. So
+hardly any token ids are moved between machines, and no group ends in a half-empty sequence.
 """
 
 from __future__ import annotations
@@ -14,9 +18,13 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,6 +41,8 @@ _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
 _BYTE_LETTERS = dict(enumerate(byte_letters()))
 #: Pieces numbered by one task of the ranking.
 RANK_ROWS = 100_000
+#: Tokens of a group that one task plans for; bounds its memory.
+GROUP_TOKENS = 4_000_000
 
 
 class WordIds(dict[str, bytes]):
@@ -171,6 +181,13 @@ def _plan(counts: dict[int, int], capacity: int, fill: Callable[[dict[int, int],
     return sequence, np.array(sorted(plan), dtype=np.int64).reshape(-1, 5)
 
 
+def locate(plan: np.ndarray, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece, from its length and its rank among pieces of that length."""
+    row = plan[np.searchsorted(plan[:, 0] << 48 | plan[:, 1], length << 48 | rank, side="right") - 1]
+    nth = rank - row[:, 1]
+    return row[:, 3] + nth // row[:, 2], row[:, 4] + length * (nth % row[:, 2])
+
+
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
 
@@ -192,14 +209,11 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ranked = salted.withColumn("_place", place).join(before, ["length", "_salt"])
 
     @F.pandas_udf("sequence_id long, offset long")
-    def locate(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        length, rank = length.to_numpy(np.int64), rank.to_numpy(np.int64)
-        keys = plan[:, 0] << 48 | plan[:, 1]
-        row = plan[np.searchsorted(keys, length << 48 | rank, side="right") - 1]
-        nth = rank - row[:, 1]
-        return pd.DataFrame({"sequence_id": row[:, 3] + nth // row[:, 2], "offset": row[:, 4] + length * (nth % row[:, 2])})
-
-    placed = ranked.withColumn("_at", locate(F.col("length"), F.col("_place") + F.col("_before")))
+    def located(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        sequence, offset = locate(plan, length.to_numpy(np.int64), rank.to_numpy(np.int64))
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+
+    placed = ranked.withColumn("_at", located(F.col("length"), F.col("_place") + F.col("_before")))
     return placed.select(*[F.col(c) for c in pieces.columns], "_at.sequence_id", "_at.offset")
 
 
@@ -219,3 +233,53 @@ def assemble(packed: DataFrame) -> DataFrame:
         F.aggregate("parts", F.lit(b"").cast("binary"), lambda ids, p: F.concat(ids, p["ids"])).alias("ids"),
         F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"),
     )
+
+
+def fill_group(pieces: pa.Table, capacity: int, first_id: int) -> pa.Table:
+    """Full sequences, numbered from ``first_id``; a piece that fits into none has a row without ``sequence_id``."""
+    length = pieces["length"].to_numpy()
+    order = np.argsort(length, kind="stable")
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order)) - np.searchsorted(length[order], length[order])
+    sequence, offset = locate(_plan(Counter(length.tolist()), capacity, fullest)[1], length, ranks)
+    loose = np.bincount(sequence, length)[sequence] < capacity
+    sequence[loose] = sequence.max() + 1 + np.arange(loose.sum())  # each on its own, after all others
+    offset[loose] = 0
+    order = np.lexsort((offset, sequence))
+    pieces, starts = pieces.take(order), np.flatnonzero(np.diff(sequence[order], prepend=-1))
+    bounds = np.append(starts, len(order))
+    tokens = np.append(0, np.cumsum(length[order]))[bounds]
+    fields = [pa.array(offset[order]), *(pieces[c].combine_chunks() for c in ("length", "doc_id", "piece", "start"))]
+    parts = pa.StructArray.from_arrays(fields, ["offset", "length", "doc_id", "piece", "start"])
+    ids = [None, pa.py_buffer((4 * tokens).astype("<i4")), pa.py_buffer(b"".join(pieces["ids"].to_pylist()))]
+    return pa.table(
+        {
+            "sequence_id": pa.array(first_id + np.arange(len(starts)), mask=loose[order][starts]),
+            "length": np.diff(tokens),
+            "ids": pa.Array.from_buffers(pa.binary(), len(starts), ids),
+            "pieces": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts),
+        }
+    )
+
+
+def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """The sequences that hold all ``pieces`` (as :func:`cut_pieces` returns them), as :func:`assemble` describes them."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_id, group, tokens = TaskContext.get().partitionId() << 40, [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                group.append(batch)
+                tokens += pc.sum(batch["length"]).as_py() or 0
+            if tokens >= GROUP_TOKENS or (tokens and batch is None):
+                full = fill_group(pa.Table.from_batches(group), capacity, next_id)
+                yield from full.to_batches()
+                next_id, group, tokens = next_id + len(full), [], 0
+
+    id_type = pieces.schema["doc_id"].dataType.simpleString()
+    part = f"struct<offset: long, length: long, doc_id: {id_type}, piece: int, start: long>"
+    schema = f"sequence_id long, length long, ids binary, pieces array<{part}>"
+    filled = stored(pieces.select("doc_id", "piece", "start", "length", "ids").mapInArrow(fill, schema), "sequences", compression="zstd")
+    loose = filled.where("sequence_id IS NULL").select(F.col("pieces")[0].alias("p"), "ids").select("p.doc_id", "p.piece", "p.start", "p.length", "ids")
+    rest = assemble(pack(loose, capacity))
+    return filled.where("sequence_id IS NOT NULL").unionByName(rest.withColumn("sequence_id", -1 - F.col("sequence_id")))

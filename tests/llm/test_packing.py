@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marginwatch.llm.packing import assemble, cut_pieces, fullest, pack, plan_sequences, token_ids
+from marginwatch.llm.packing import assemble, cut_pieces, fullest, pack, pack_sequences, plan_sequences, token_ids
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -69,3 +69,23 @@ def test_documents_come_back_from_their_sequences(docs_of):
             bins[at] -= length
     assert len(sequences) <= len(bins)
     assert pack(cut_pieces(docs_of([]), token_ids(F.col("text"), VOCABULARY))).count() == 0
+
+
+def test_tasks_fill_sequences_and_share_what_is_left(spark):
+    rng = random.Random(6)
+    lengths = [min(2048, int(rng.lognormvariate(6, 1)) + 1) for _ in range(9000)]
+    rows = [(i or None, 0, 0, n, np.full(n, i, "<u4").tobytes()) for i, n in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids binary").repartition(3)
+    sequences = pack_sequences(pieces).collect()
+    assert len({r.sequence_id for r in sequences}) == len(sequences) <= -(-sum(lengths) // 2048) + 1
+    found = []
+    for row in sequences:
+        ids, end = np.frombuffer(row.ids, "<u4"), 0
+        assert len(ids) == row.length <= 2048
+        for p in row.pieces:
+            assert p.offset == end and (ids[end : end + p.length] == (p.doc_id or 0)).all()
+            end += p.length
+            found.append((p.doc_id or 0, p.length))
+        assert end == row.length
+    assert sorted(found) == list(enumerate(lengths))
+    assert pack_sequences(pieces.limit(0)).count() == 0
