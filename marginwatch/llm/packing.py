@@ -23,9 +23,8 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
@@ -41,8 +40,8 @@ _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
 _BYTE_LETTERS = dict(enumerate(byte_letters()))
 #: Pieces numbered by one task of the ranking.
 RANK_ROWS = 100_000
-#: Tokens of a group that one task plans for; bounds its memory.
-GROUP_TOKENS = 4_000_000
+#: Tokens of a group that one task plans for, and sequences handed on at a time; they bound its memory.
+GROUP_TOKENS, SLICE = 2_000_000, 250
 
 
 class WordIds(dict[str, bytes]):
@@ -79,43 +78,15 @@ class WordIds(dict[str, bytes]):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-def token_ids(text: Column, vocabulary: str, end_id: int = 0) -> Column:
-    """Ids of ``text`` followed by ``end_id``, as packed little-endian 32-bit numbers.
-
-    ``vocabulary`` is a ``.json`` file for lower case whose pre-tokenizer drops white space and
-    parts letters from symbols, so that a text has the ids of its words. A null or empty text has ``end_id`` alone.
-    """
-    with open(vocabulary, encoding="utf-8") as file:
-        spec = file.read()
-    end = np.array([end_id], "<u4").tobytes()
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordIds(spec)
-        for texts in batches:
-            yield pd.Series([words.of(text or "") + end for text in texts], dtype=object)
-
-    return encode(text)
-
-
-def cut_pieces(docs: DataFrame, ids: Column, capacity: int = 2048) -> DataFrame:
-    """One row per piece of at most ``capacity`` tokens: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
-
-    Repeated rows of a document give their pieces again.
-    """
-    width = 4 * capacity
-    count = F.ceil(F.octet_length("ids") / width).cast("int")
-    cut = F.transform(
-        F.sequence(F.lit(0), count - 1),
-        lambda i: F.struct(i.alias("piece"), F.substring(F.col("ids"), i * width + 1, F.lit(width)).alias("ids")),
-    )
-    return docs.select("doc_id", ids.alias("ids")).select("doc_id", F.explode(cut).alias("p")).select(
-        "doc_id",
-        "p.piece",
-        (F.col("p.piece").cast("long") * capacity).alias("start"),
-        (F.octet_length("p.ids") / 4).cast("long").alias("length"),
-        "p.ids",
-    )
+def cut_pieces(words: WordIds, docs: Iterator[pa.RecordBatch], capacity: int, end_id: int) -> Iterator[tuple]:
+    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of each piece of at most ``capacity`` tokens."""
+    end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
+    for batch in docs:
+        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):  # one text at a time, as they can be long
+            doc_id, ids = doc_id.as_py(), words.of(text.as_py() or "") + end
+            for piece, at in enumerate(range(0, len(ids), width)):
+                part = ids[at : at + width]
+                yield doc_id, piece, at // 4, len(part) // 4, part
 
 
 def fullest(counts: dict[int, int], room: int) -> Counter:
@@ -235,9 +206,9 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def fill_group(pieces: pa.Table, capacity: int, first_id: int) -> pa.Table:
+def fill_group(pieces: list[tuple], capacity: int, first_id: int, id_type: pa.DataType) -> pa.RecordBatch:
     """Full sequences, numbered from ``first_id``; a piece that fits into none has a row without ``sequence_id``."""
-    length = pieces["length"].to_numpy()
+    length = np.array([p[3] for p in pieces])
     order = np.argsort(length, kind="stable")
     ranks = np.empty_like(order)
     ranks[order] = np.arange(len(order)) - np.searchsorted(length[order], length[order])
@@ -246,40 +217,55 @@ def fill_group(pieces: pa.Table, capacity: int, first_id: int) -> pa.Table:
     sequence[loose] = sequence.max() + 1 + np.arange(loose.sum())  # each on its own, after all others
     offset[loose] = 0
     order = np.lexsort((offset, sequence))
-    pieces, starts = pieces.take(order), np.flatnonzero(np.diff(sequence[order], prepend=-1))
+    starts = np.flatnonzero(np.diff(sequence[order], prepend=-1))
     bounds = np.append(starts, len(order))
     tokens = np.append(0, np.cumsum(length[order]))[bounds]
-    fields = [pa.array(offset[order]), *(pieces[c].combine_chunks() for c in ("length", "doc_id", "piece", "start"))]
-    parts = pa.StructArray.from_arrays(fields, ["offset", "length", "doc_id", "piece", "start"])
-    ids = [None, pa.py_buffer((4 * tokens).astype("<i4")), pa.py_buffer(b"".join(pieces["ids"].to_pylist()))]
-    return pa.table(
+    doc_id, piece, start, _, ids = zip(*(pieces[i] for i in order), strict=True)
+    parts = {"offset": offset[order], "length": length[order], "doc_id": pa.array(doc_id, id_type), "piece": pa.array(piece, pa.int32()), "start": start}
+    buffers = [None, pa.py_buffer((4 * tokens).astype("<i4")), pa.py_buffer(b"".join(ids))]
+    return pa.record_batch(
         {
             "sequence_id": pa.array(first_id + np.arange(len(starts)), mask=loose[order][starts]),
             "length": np.diff(tokens),
-            "ids": pa.Array.from_buffers(pa.binary(), len(starts), ids),
-            "pieces": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts),
+            "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+            "pieces": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(map(pa.array, parts.values()), list(parts))),
         }
     )
 
 
-def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """The sequences that hold all ``pieces`` (as :func:`cut_pieces` returns them), as :func:`assemble` describes them."""
+def pack_sequences(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """Sequences of at most ``capacity`` tokens that hold every text of ``docs``, as :func:`assemble` describes them.
+
+    A text's ids are followed by ``end_id``; a null or empty text has that alone. Texts longer than
+    a sequence are cut into pieces. ``vocabulary`` is a ``.json`` file for lower case whose
+    pre-tokenizer drops white space and parts letters from symbols, so that a text has the ids of
+    its words. Repeated rows are packed again, other columns are left out, and an empty table
+    gives an empty result.
+    """
+    with open(vocabulary, encoding="utf-8") as file:
+        spec = file.read()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id, group, tokens = TaskContext.get().partitionId() << 40, [], 0
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                group.append(batch)
-                tokens += pc.sum(batch["length"]).as_py() or 0
-            if tokens >= GROUP_TOKENS or (tokens and batch is None):
-                full = fill_group(pa.Table.from_batches(group), capacity, next_id)
-                yield from full.to_batches()
-                next_id, group, tokens = next_id + len(full), [], 0
-
-    id_type = pieces.schema["doc_id"].dataType.simpleString()
-    part = f"struct<offset: long, length: long, doc_id: {id_type}, piece: int, start: long>"
+        next_id, group, tokens, id_type = TaskContext.get().partitionId() << 40, [], 0, None
+
+        def seen() -> Iterator[pa.RecordBatch]:
+            nonlocal id_type
+            for batch in batches:
+                id_type = batch["doc_id"].type
+                yield batch
+
+        for piece in chain(cut_pieces(WordIds(spec), seen(), capacity, end_id), [None]):
+            if piece:
+                group.append(piece)
+                tokens += piece[3]
+            if tokens >= GROUP_TOKENS or (tokens and not piece):
+                filled = fill_group(group, capacity, next_id, id_type)
+                next_id, group, tokens = next_id + len(filled), [], 0
+                yield from (filled.slice(at, SLICE) for at in range(0, len(filled), SLICE))
+
+    part = f"struct<offset: long, length: long, doc_id: {docs.schema['doc_id'].dataType.simpleString()}, piece: int, start: long>"
     schema = f"sequence_id long, length long, ids binary, pieces array<{part}>"
-    filled = stored(pieces.select("doc_id", "piece", "start", "length", "ids").mapInArrow(fill, schema), "sequences", compression="zstd")
+    filled = stored(docs.select("doc_id", "text").mapInArrow(fill, schema), "sequences", compression="zstd")
     loose = filled.where("sequence_id IS NULL").select(F.col("pieces")[0].alias("p"), "ids").select("p.doc_id", "p.piece", "p.start", "p.length", "ids")
     rest = assemble(pack(loose, capacity))
     return filled.where("sequence_id IS NOT NULL").unionByName(rest.withColumn("sequence_id", -1 - F.col("sequence_id")))

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marginwatch.llm.packing import assemble, cut_pieces, fullest, pack, pack_sequences, plan_sequences, token_ids
+from marginwatch.llm.packing import fullest, pack_sequences, plan_sequences
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -44,48 +44,33 @@ def test_documents_come_back_from_their_sequences(docs_of):
     words = ["Straße", "été", "ΣΟΦΟΣ", "a\xa0b", "x\x1cy", "don't", "12,5", "<|endoftext|>", "\t", "", "🙂!!", "word", "Word.,", "WORD'", "ΣΑΣ!", "x_y_", "½%", "é́!", "a''s", "İ?"]
     pairs = [(i, " ".join(rng.choices(words, k=rng.randrange(0, 400)))) for i in range(150)]
     pairs += [(200, None), (201, ""), (202, "long " * 5000 + "end"), (None, "no id\nat all"), (3, pairs[3][1]), (203, "x" * 5000)]
-    pieces = cut_pieces(docs_of(pairs), token_ids(F.col("text"), VOCABULARY))
-    packed = pack(pieces.withColumn("_n", F.lit("kept")))
-    rows = packed.collect()
-    texts = defaultdict(list)
+    sequences = pack_sequences(docs_of(pairs).withColumn("ids", F.lit("mine")), VOCABULARY).collect()
+    found = defaultdict(list)
+    for row in sequences:
+        ids, end = bytes(row.ids), 0
+        for p in row.pieces:
+            assert p.offset == end and p.start == 2048 * p.piece
+            end += p.length
+            found[p.doc_id].append((p.start, ids[4 * p.offset : 4 * end]))
+        assert len(ids) == 4 * end == 4 * row.length <= 4 * 2048
+    expected = defaultdict(list)
     for doc_id, text in pairs:
-        ids = reference.encode(text or "", add_special_tokens=False).ids + [0]
-        texts[doc_id].append(np.array(ids, "<u4").tobytes())
-    for doc_id, expected in texts.items():
-        own = sorted((r.start, bytes(r.ids)) for r in rows if r.doc_id == doc_id)
-        assert b"".join(x for _, x in own[:: len(expected)]) == expected[0]
-        assert [s for s, _ in own[:: len(expected)]] == list(range(0, len(expected[0]) // 4, 2048))
-    sequences = {r.sequence_id: bytes(r.ids) for r in assemble(packed).collect()}
-    for r in rows:
-        assert sequences[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)] == bytes(r.ids)
-    total = sum(r.length for r in rows)
-    assert sum(map(len, sequences.values())) == 4 * total and max(map(len, sequences.values())) <= 4 * 2048
+        ids = np.array([*reference.encode(text or "", add_special_tokens=False).ids, 0], "<u4").tobytes()
+        expected[doc_id] += [(at // 4, ids[at : at + 8192]) for at in range(0, len(ids), 8192)]
+    assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in expected.items()}
     bins = []  # first fit, longest first
-    for length in sorted((r.length for r in rows), reverse=True):
+    for length in sorted((p.length for row in sequences for p in row.pieces), reverse=True):
         at = next((i for i, room in enumerate(bins) if room >= length), None)
         if at is None:
             bins.append(2048 - length)
         else:
             bins[at] -= length
-    assert len(sequences) <= len(bins)
-    assert pack(cut_pieces(docs_of([]), token_ids(F.col("text"), VOCABULARY))).count() == 0
+    assert len({row.sequence_id for row in sequences}) == len(sequences) <= len(bins)
+    assert pack_sequences(docs_of([]), VOCABULARY).count() == 0
 
 
-def test_tasks_fill_sequences_and_share_what_is_left(spark):
+def test_tasks_fill_sequences_and_share_what_is_left(docs_of):
     rng = random.Random(6)
-    lengths = [min(2048, int(rng.lognormvariate(6, 1)) + 1) for _ in range(9000)]
-    rows = [(i or None, 0, 0, n, np.full(n, i, "<u4").tobytes()) for i, n in enumerate(lengths)]
-    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids binary").repartition(3)
-    sequences = pack_sequences(pieces).collect()
-    assert len({r.sequence_id for r in sequences}) == len(sequences) <= -(-sum(lengths) // 2048) + 1
-    found = []
-    for row in sequences:
-        ids, end = np.frombuffer(row.ids, "<u4"), 0
-        assert len(ids) == row.length <= 2048
-        for p in row.pieces:
-            assert p.offset == end and (ids[end : end + p.length] == (p.doc_id or 0)).all()
-            end += p.length
-            found.append((p.doc_id or 0, p.length))
-        assert end == row.length
-    assert sorted(found) == list(enumerate(lengths))
-    assert pack_sequences(pieces.limit(0)).count() == 0
+    docs = docs_of([(i, "word " * min(4000, int(rng.lognormvariate(6, 1)))) for i in range(6000)])
+    sequences = pack_sequences(docs.repartition(3), VOCABULARY).select("length").collect()
+    assert len(sequences) <= -(-sum(r.length for r in sequences) // 2048) + 1
