@@ -136,5 +136,5 @@ def drop_common_lines(
     return rows.join(dropped, same, "left").select(
         with_text(docs, new).alias("doc"),
         F.size(parts).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.size(F.coalesce("dropped", F.array())).cast("long").alias("n_dropped"),
     )
