@@ -17,6 +17,7 @@ import importlib
 import sys
 
 from marginwatch.operators.quality import QualityGateError
+from marginwatch.operators.reports import leakage_report, print_lines
 from marginwatch.plans.refresh import full_refresh
 from marginwatch.session import build_session
 from marginwatch.sources.store import TableStore
@@ -59,8 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         except QualityGateError as failure:
             print(failure, file=sys.stderr)
             return 2
-        result.reports["leakage_summary"].show(truncate=False)
-        result.reports["top_churned"].show(truncate=False)
+        print_lines(leakage_report(result.tables[("gold", "revenue_leakage")], result.tables[("gold", "customer_360")]))
         return 0
     find_job(args.name)(spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
     if args.name == "quality_gate":

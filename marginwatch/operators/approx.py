@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marginwatch.functions.columns import money, r2, utc_date
 
@@ -76,14 +77,16 @@ def approx_price_quantiles_by_category(items: DataFrame, accuracy: int = 10000)
 def sampled_margin_audit(items: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Revenue and below-cost loss per status, estimated from a Bernoulli sample.
 
-    Each distinct row is kept with probability ``fraction``, decided by a hash of
-    the seed and the row's values. The same seed over the same rows gives the
-    same sample, however they are split into files and partitions. Sums are
-    scaled by ``1 / fraction``.
+    Each row is kept with probability ``fraction``, decided by a hash of the
+    seed, the row's values and its number among equal rows. The same seed over
+    the same rows gives the same sample, however they are split into files and
+    partitions. Sums are scaled by ``1 / fraction``.
     """
     scale = F.lit(1 / fraction)
-    draw = F.pmod(F.xxhash64(F.lit(seed), *items.columns), F.lit(1_000_000))
-    sample = items.where(draw < round(fraction * 1_000_000))
+    rows = items.select("status", "sale_price", "gross_margin", "is_sold_below_cost", F.xxhash64(*items.columns).alias("_row"))
+    numbered = rows.withColumn("_nth", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_row", "_nth"), F.lit(1_000_000))
+    sample = numbered.where(draw < round(fraction * 1_000_000))
     return sample.groupBy("status").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.coalesce(F.sum(money("sale_price")), F.lit(0)).cast("double") * scale).alias("est_revenue"),

@@ -10,28 +10,32 @@ rounds. Each round is checkpointed to cut the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginwatch.operators.customers import email_key
 
 
 def link_keys(users: DataFrame) -> DataFrame:
-    """(customer_id, key) edges for the emails and addresses that several ids share.
-
-    A key is named by the smallest id that holds it, so edges are two numbers
-    however long the address, and keys with the same holder merge early.
-    """
-    keyed = users.where(F.col("id").isNotNull())
+    """(customer_id, key) edges for the emails and addresses that several ids share."""
     email = email_key(F.col("email"))
     address = F.when(
         F.col("street_address").isNotNull() & F.col("postal_code").isNotNull(),
         F.concat(F.lit("a:"), F.to_json(F.struct("street_address", "postal_code"))),
     )
-    texts = F.array(F.when(email != "", F.concat(F.lit("e:"), email)), address)
+    return shared_keys(users, F.array(F.when(email != "", F.concat(F.lit("e:"), email)), address))
+
+
+def shared_keys(users: DataFrame, texts: Column) -> DataFrame:
+    """(customer_id, key) edges for the non-empty ``texts`` of a user that several ids share.
+
+    A key is named by the smallest id that holds it, so edges are two numbers
+    however long the text, and keys with the same holder merge early.
+    """
     held = (
-        keyed.select(F.col("id").alias("customer_id"), F.explode(texts).alias("text"))
-        .where(F.col("text").isNotNull())
+        users.where(F.col("id").isNotNull())
+        .select(F.col("id").alias("customer_id"), F.explode(texts).alias("text"))
+        .where(F.col("text") != "")
         .select("customer_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     )
     shared = held.groupBy("digest").agg(F.min("customer_id").alias("key"), F.max("customer_id").alias("_other"))

@@ -13,6 +13,8 @@ from marginwatch.operators import customers as cust
 from marginwatch.operators import approx, households, integrity, products, revenue
 from marginwatch.operators.current_state import latest_versions
 from marginwatch.operators.gold import customer_order_metrics, gold_revenue_summary
+from marginwatch.operators.overstatement import leakage_overstatement
+from marginwatch.operators.persons import person_360
 from marginwatch.plans import sqltext as q
 from marginwatch.plans.core_jobs import AS_OF, Inputs
 from marginwatch.sources.raw import RAW_TABLES
@@ -177,6 +179,20 @@ def dedupe_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(Inputs(spark, data_dir).raw("order_items"), "id")
 
 
+def expected_vs_realised_margin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.expected_vs_realised_margin(Inputs(spark, data_dir).items())
+
+
+def leakage_overstatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return leakage_overstatement(inputs.raw("users"), inputs.raw("order_items"), inputs.raw("products"), inputs.as_of)
+
+
+def person_360_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return inputs.store.write(person_360(inputs.raw("users"), inputs.items(), inputs.as_of), "gold", "person_360")
+
+
 def status_mismatch_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return integrity.status_mismatch_items(
@@ -405,6 +421,19 @@ SELECT brand, count(*) AS item_rows, {q.r2(f"sum({q.dec('sale_price')})")} AS re
            f"sum({q.micros('sale_price')}) FILTER (WHERE sale_price IS NOT NULL AND cost IS NOT NULL)", 2)} AS margin_pct
 FROM silver_items GROUP BY brand"""
 
+_LIST_MARGIN = q.r2(f"{q.dec('retail_price')} - {q.dec('cost')}")
+
+EXPECTED_VS_REALISED_MARGIN_SQL = f"""
+{_ITEMS},
+t AS (SELECT product_id, count(*) AS item_rows, sum(CAST({_LIST_MARGIN} AS DECIMAL(18,2))) AS listed,
+             sum(CAST(gross_margin AS DECIMAL(18,2))) AS realised
+      FROM silver_items WHERE sale_price IS NOT NULL AND cost IS NOT NULL AND retail_price IS NOT NULL GROUP BY product_id)
+SELECT product_id, item_rows, CAST(listed AS DOUBLE) AS expected_margin, CAST(realised AS DOUBLE) AS realised_margin,
+       CAST(listed - realised AS DOUBLE) AS lost_margin,
+       CASE WHEN listed > 0 THEN {q.round_div(
+           "CAST((listed - realised) * 1000000 AS HUGEINT)", "CAST(listed * 100 AS HUGEINT)", 2)} END AS lost_pct
+FROM t"""
+
 PRICE_TIER_REVENUE_MIX_SQL = f"""
 {_ITEMS},
 t AS (

@@ -24,7 +24,7 @@ from marginwatch.operators.leakage import (
     leakage_sold_below_cost,
 )
 from marginwatch.operators.quality import failed_checks, quality_checks
-from marginwatch.operators.reports import report_leakage_summary, report_top_churned
+from marginwatch.operators.reports import leakage_report, print_lines, report_leakage_summary, report_top_churned
 from marginwatch.operators.silver import silver_customers, silver_order_items, silver_orders, silver_products
 from marginwatch.plans import sqltext as q
 from marginwatch.plans.refresh import bronze_ingest, refresh_leakage_summary, rerun_after_stop
@@ -173,6 +173,15 @@ def report_top_churned_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_top_churned(gold_customer_360(inputs.customers(), inputs.items(), inputs.as_of))
 
 
+def leakage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the report that ends a refresh; one row per line."""
+    inputs = Inputs(spark, data_dir)
+    leakage = inputs.leakage()
+    report = inputs.store.write(leakage_report(leakage, inputs.store.read("gold", "customer_360")), "report", "leakage_report")
+    print_lines(report)
+    return report
+
+
 # ---------------------------------------------------------------- quality
 
 def _check_results(inputs: Inputs) -> DataFrame:

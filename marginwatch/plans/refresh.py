@@ -22,6 +22,7 @@ from marginwatch.operators.leakage import gold_revenue_leakage
 from marginwatch.operators.quality import QualityGateError, enforce_quality, quality_checks
 from marginwatch.operators.reports import report_leakage_summary, report_top_churned
 from marginwatch.operators.silver import silver_customers, silver_order_items, silver_orders, silver_products
+from marginwatch.plans.erasure import REQUESTS, forget
 from marginwatch.sources.raw import RAW_TABLES, read_raw
 from marginwatch.sources.store import TableStore
 
@@ -44,12 +45,14 @@ REFRESH_TABLES = [
 def bronze_ingest(
     spark: SparkSession, data_dir: str, store: TableStore, until: str | None = None
 ) -> dict[str, DataFrame]:
-    """Snapshot the four raw extracts unchanged (all rows, all columns).
+    """Snapshot the four raw extracts unchanged (all rows, all columns), without the personal data of erased customers.
 
     Each source is checked for its required columns first; a missing one stops
     the ingest before anything is written. ``until`` names the last table to write.
     """
     sources = {name: read_raw(spark, data_dir, name) for name in RAW_TABLES}
+    if store.exists(*REQUESTS):
+        sources["users"] = forget(sources["users"], store.read(*REQUESTS), "id")
     written = {}
     for name, df in sources.items():
         written[name] = store.write(df, "bronze", name)

@@ -10,8 +10,9 @@ marker, so
   writes a new one;
 * a reader never sees a table while it is being replaced.
 
-Superseded versions are left in place for audits and time travel; the library
-never deletes data it did not create in the same call.
+Superseded versions are left in place for audits and time travel, except where
+personal data is erased; the library never deletes data it did not create in the
+same run.
 
 The root must be a folder every executor can reach (HDFS, object store or a
 shared mount). ``warehouse_root`` derives it from the cluster's
@@ -91,6 +92,10 @@ class _Fs:
         p, fs = self._path(path)
         return bool(fs.exists(p))
 
+    def delete_folder(self, path: str) -> None:
+        p, fs = self._path(path)
+        fs.delete(p, True)
+
     def list_names(self, path: str) -> list[str]:
         p, fs = self._path(path)
         if not fs.exists(p):
@@ -105,6 +110,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = _Fs(spark)
+        self._written: set[str] = set()  # version folders that this object made
 
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -119,6 +125,7 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.add(path)
         writer.parquet(path)
         self._fs.touch(f"{self._commit_dir(layer, name)}/{time.time_ns():020d}-{version}")
         return self.spark.read.schema(df.schema).parquet(path)
@@ -138,6 +145,17 @@ class TableStore:
             raise FileNotFoundError(f"table {layer}.{name} has never been written under {self.root}")
         return self.spark.read.parquet(f"{self.table_path(layer, name)}/{version}")
 
+    def superseded(self, layer: str, name: str) -> list[str]:
+        """Folders of older versions, finished or not, that are still stored."""
+        folder, current = self.table_path(layer, name), self.current_version(layer, name)
+        return [f"{folder}/{v}" for v in self._fs.list_names(folder) if v.startswith("v-") and v != current]
+
+    def drop_superseded(self, layer: str, name: str) -> None:
+        """Remove the older versions that this object wrote itself; those of other runs stay."""
+        for path in self.superseded(layer, name):
+            if path in self._written:
+                self._fs.delete_folder(path)
+
     def tables(self) -> list[tuple[str, str]]:
         found = []
         for layer in sorted(self._fs.list_names(self.root)):
