@@ -46,3 +46,13 @@ def test_empty_table_and_clashing_columns(docs_of):
     assert [r.text for r in got] == [""] * 5 + [LONG]
     assert {(r.h1, r.dropped, r.pos) for r in got} == {(7, "a", 1)}
     assert got[0].n_chars == 0
+
+
+def test_counts_do_not_depend_on_ansi_mode(spark, docs_of):
+    docs = docs_of([(1, "one line\nand another"), (2, None)])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert [r.n_dropped for r in drop_common_lines(docs).select("n_dropped").collect()] == [0, 0]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
