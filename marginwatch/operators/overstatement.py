@@ -24,15 +24,20 @@ def _first(df: DataFrame, key: str, *order) -> DataFrame:
     return ranked.where("_nth = 1").drop("_nth")
 
 
+def newest_items(order_items: DataFrame) -> DataFrame:
+    """The newest version of each item; of several, the one with the smallest values."""
+    values = ("created_at", "order_id", "user_id", "product_id", "sale_price", "delivered_at", "returned_at")
+    return _first(order_items, "id", version_order().desc(), *[F.col(c).asc_nulls_last() for c in values])
+
+
 def cleaned(users: DataFrame, order_items: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One row per customer, the newest version of each item, and each product once with its lowest cost.
 
     Ties between versions go to the smallest values, so repeated rows never change the result.
     """
-    smallest = [F.col(c).asc_nulls_last() for c in ("created_at", "order_id", "user_id", "product_id", "sale_price")]
     return (
         users.dropDuplicates(["id"]).where(F.col("id").isNotNull()),
-        _first(order_items, "id", version_order().desc(), *smallest),
+        newest_items(order_items),
         _first(products, "id", F.col("cost").asc_nulls_last()),
     )
 

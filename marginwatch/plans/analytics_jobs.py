@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from marginwatch.operators import customers as cust
 from marginwatch.operators import approx, households, integrity, products, revenue
+from marginwatch.operators.buyers import buyers_any_period, daily_buyers
 from marginwatch.operators.current_state import latest_versions
 from marginwatch.operators.gold import customer_order_metrics, gold_revenue_summary
-from marginwatch.operators.overstatement import leakage_overstatement
+from marginwatch.operators.overstatement import leakage_overstatement, newest_items
 from marginwatch.operators.persons import person_360
 from marginwatch.plans import sqltext as q
 from marginwatch.plans.core_jobs import AS_OF, Inputs
@@ -183,6 +184,17 @@ def expected_vs_realised_margin_job(spark: SparkSession, data_dir: str) -> DataF
     return revenue.expected_vs_realised_margin(Inputs(spark, data_dir).items())
 
 
+def buyers_any_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each day's buyers and answer all periods from these."""
+    inputs = Inputs(spark, data_dir)
+    return buyers_any_period(inputs.store.write(daily_buyers(inputs.raw("order_items")), "gold", "daily_buyers"))
+
+
+def earned_revenue_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return revenue.earned_revenue_by_day(newest_items(inputs.raw("order_items")), inputs.as_of)
+
+
 def leakage_overstatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return leakage_overstatement(inputs.raw("users"), inputs.raw("order_items"), inputs.raw("products"), inputs.as_of)

@@ -24,7 +24,7 @@ from marginwatch.operators.reports import report_leakage_summary, report_top_chu
 from marginwatch.operators.silver import silver_customers, silver_order_items, silver_orders, silver_products
 from marginwatch.plans.erasure import REQUESTS, forget
 from marginwatch.sources.raw import RAW_TABLES, read_raw
-from marginwatch.sources.store import TableStore
+from marginwatch.sources.store import ReleaseStore, TableStore
 
 # Stored tables of one refresh, in build order.
 REFRESH_TABLES = [
@@ -151,6 +151,25 @@ def full_refresh(
     return result
 
 
+def published_refresh(
+    spark: SparkSession, data_dir: str, root: str, as_of: dt.date | str | None = None, until: str | None = None
+) -> RefreshResult:
+    """A :func:`full_refresh` whose tables reach the readers of ``root`` all at once, when it ends.
+
+    Readers open a :class:`ReleaseStore`. A refresh that stops part-way, or at ``until``, leaves
+    them on the one before. A failed quality check withholds the reports, not the tables, and is raised.
+    """
+    store = ReleaseStore(spark, root)
+    try:
+        result = full_refresh(spark, data_dir, store, as_of, until)
+    except QualityGateError:
+        store.publish()
+        raise
+    if until is None:
+        store.publish()
+    return result
+
+
 def refresh_leakage_summary(
     spark: SparkSession, data_dir: str, store: TableStore, as_of: dt.date | str | None = None
 ) -> DataFrame:

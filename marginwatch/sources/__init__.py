@@ -11,12 +11,13 @@ from marginwatch.sources.raw import (
     read_raw,
     schema_report,
 )
-from marginwatch.sources.store import TableStore, dataset_root, shared_dir, warehouse_root
+from marginwatch.sources.store import ReleaseStore, TableStore, dataset_root, shared_dir, warehouse_root
 
 __all__ = [
     "DECLARED_SCHEMAS",
     "RAW_TABLES",
     "REQUIRED_COLUMNS",
+    "ReleaseStore",
     "SchemaError",
     "TableStore",
     "check_schema",

@@ -127,9 +127,12 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         self._written.add(path)
         writer.parquet(path)
-        self._fs.touch(f"{self._commit_dir(layer, name)}/{time.time_ns():020d}-{version}")
+        self._make_current(layer, name, version)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _make_current(self, layer: str, name: str, version: str) -> None:
+        self._fs.touch(f"{self._commit_dir(layer, name)}/{time.time_ns():020d}-{version}")
+
     def current_version(self, layer: str, name: str) -> str | None:
         markers = sorted(self._fs.list_names(self._commit_dir(layer, name)))
         if not markers:
@@ -163,3 +166,29 @@ class TableStore:
                 if self.exists(layer, name):
                     found.append((layer, name))
         return found
+
+
+class ReleaseStore(TableStore):
+    """Tables that change over together.
+
+    Whoever opens the store reads the newest release, and keeps reading it however many follow.
+    Tables written through it are seen by its holder alone until :meth:`publish` names all of them
+    in one marker file. What a stopped run has written is never read by anybody.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        markers = sorted(name for name in self._fs.list_names(f"{self.root}/_releases") if not name.startswith("."))
+        lines = self._fs.read_text(f"{self.root}/_releases/{markers[-1]}").splitlines() if markers else []
+        self._versions = {(layer, name): version for layer, name, version in (line.split("\t") for line in lines)}
+
+    def _make_current(self, layer: str, name: str, version: str) -> None:
+        self._versions[layer, name] = version
+
+    def current_version(self, layer: str, name: str) -> str | None:
+        return self._versions.get((layer, name))
+
+    def publish(self) -> None:
+        """Make the tables as this object sees them the newest release."""
+        lines = ["\t".join((*table, version)) for table, version in sorted(self._versions.items())]
+        self._fs.write_text(f"{self.root}/_releases/{time.time_ns():020d}-{uuid.uuid4().hex}", "\n".join(lines))
