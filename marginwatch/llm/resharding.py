@@ -73,8 +73,8 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 8) -> DataFrame:
     """Place every document in one of ``shards`` shards of nearly equal size.
 
     ``old_shard`` gives the shard (0, 1, ...) a row lies in now. A row's size is that of its text
-    in UTF-8 plus 1, so null and empty texts have size 1. Equal texts of an old shard move
-    together unless they outgrow a block. Returns one row per document: ``doc_id``, ``size``,
+    in UTF-8 plus 1, so null and empty texts have size 1. Equal texts of an old shard stay
+    together, unless all copies of a text outgrow a new shard. Returns one row per document: ``doc_id``, ``size``,
     ``text_crc32``, ``old_shard``, ``shard`` and ``slot`` (its place in the shard, from 0 without
     gaps). Repeated rows each have a slot. An empty table gives an empty result.
     """
@@ -105,7 +105,10 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 8) -> DataFrame:
     cuts = docs.sparkSession.createDataFrame(cuts, "old_shard int, shard int, begin long, end long")
 
     block_bytes = max(1, min(BLOCK_BYTES, total // (shards * BLOCKS_PER_SHARD)))
-    texts = rows.withColumn("group", F.pmod("text_hash", F.lit(max(1, total // block_bytes))))
+    # Fewer texts than there are shards can be larger than one.
+    huge = rows.groupBy("text_hash").agg(F.sum("size").alias("n")).where(F.col("n") > total // shards).select("text_hash", F.lit(True).alias("huge"))
+    key = F.when(F.col("huge"), F.xxhash64("doc_id", "text_hash")).otherwise(F.col("text_hash"))
+    texts = rows.join(F.broadcast(huge), "text_hash", "left").withColumn("group", F.pmod(key, F.lit(max(1, total // block_bytes)))).drop("huge")
     large = (
         texts.groupBy("old_shard", "group")
         .agg(F.ceil(F.sum("size") / (2 * block_bytes)).alias("parts"))
@@ -115,10 +118,13 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 8) -> DataFrame:
     block = ["old_shard", "group", "part"]
     blocked = texts.join(large, ["old_shard", "group"], "left").withColumn("part", part).drop("parts")
     sizes = blocked.groupBy(*block).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
-    upto = F.sum("bytes").over(Window.partitionBy("old_shard").orderBy("group", "part"))
-    middle = sizes.withColumn("middle", F.floor(upto - F.col("bytes") / 2))
+    # A group moves as a whole. The largest come first, so that a cut falls between small ones.
+    groups = sizes.groupBy("old_shard", "group").agg(F.sum("bytes").alias("bytes"))
+    upto = F.sum("bytes").over(Window.partitionBy("old_shard").orderBy(F.desc("bytes"), "group"))
+    middle = groups.withColumn("middle", F.floor(upto - F.col("bytes") / 2))
     inside = (middle["old_shard"] == cuts["old_shard"]) & (F.col("middle") >= F.col("begin")) & (F.col("middle") < F.col("end"))
-    moved = middle.join(F.broadcast(cuts), inside).select(*[middle[c] for c in block], "n", "shard")
+    to = middle.join(F.broadcast(cuts), inside).select(middle["old_shard"], "group", "shard")
+    moved = sizes.join(to, ["old_shard", "group"]).select(*block, "n", "shard")
     first = F.sum("n").over(Window.partitionBy("shard").orderBy(*block)) - F.col("n")
     place = F.row_number().over(Window.partitionBy(*block).orderBy("text_hash", "doc_id")) - 1
     return (

@@ -47,3 +47,23 @@ def test_shards_are_even_and_few_bytes_move(docs_of, scratch_dir):
     written = docs.sparkSession.read.parquet(f"{scratch_dir}/shards").groupBy("shard").count().collect()
     assert {r["shard"]: r["count"] for r in written} == {j: len(slots[j]) for j in changed}
     assert reshard(docs_of([]), F.lit(0)).count() == 0
+
+
+def test_equal_texts_stay_together(docs_of):
+    rng = random.Random(3)
+    texts = ["word " * rng.randrange(1, 50) + str(i) for i in range(1500)]
+    pairs = [(i, texts[i % 1500]) for i in range(4000)] + [(i, "a text with many copies " * 4) for i in range(5000, 5600)]
+    docs = docs_of(pairs)
+    rows = reshard(docs, F.pmod(F.xxhash64("text"), F.lit(3)), shards=4).collect()
+    shards, sizes = defaultdict(set), Counter()
+    for r in rows:
+        shards[r.text_hash].add(r.shard)
+        sizes[r.shard] += r.size
+    assert len(rows) == len(pairs) and all(len(found) == 1 for found in shards.values())
+    assert max(sizes.values()) - min(sizes.values()) < 0.03 * sum(sizes.values()) / 4
+    # Copies that outgrow a shard are spread over all of them.
+    hot = reshard(docs.limit(100).unionByName(docs_of([(i, "hot text " * 300) for i in range(9000, 9900)])), F.lit(0), shards=4).collect()
+    sizes = Counter()
+    for r in hot:
+        sizes[r.shard] += r.size
+    assert len(sizes) == 4 and max(sizes.values()) - min(sizes.values()) < 0.05 * sum(sizes.values()) / 4
