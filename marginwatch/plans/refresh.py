@@ -131,21 +131,28 @@ def full_refresh(
         stored[(layer, name)] = store.write(build(stored), layer, name)
         if until == f"{layer}.{name}":
             return RefreshResult(run_date, stored)
-    checks = quality_checks(
+    return check_and_report(store, RefreshResult(run_date, stored))
+
+
+def check_and_report(store: TableStore, result: RefreshResult, arrived: dict[tuple[str, str], DataFrame] | None = None) -> RefreshResult:
+    """Run the quality gate on the tables of ``result`` and write the reports if every check passes.
+
+    ``arrived`` has new rows of silver tables, to be checked in place of the whole tables.
+    """
+    checked = result.tables | (arrived or {})
+    result.checks = quality_checks(
         {
-            "silver_customers": stored[("silver", "customers")],
-            "silver_orders": stored[("silver", "orders")],
-            "gold_revenue_summary": stored[("gold", "revenue_summary")],
-            "gold_revenue_leakage": stored[("gold", "revenue_leakage")],
+            "silver_customers": checked[("silver", "customers")],
+            "silver_orders": checked[("silver", "orders")],
+            "gold_revenue_summary": checked[("gold", "revenue_summary")],
+            "gold_revenue_leakage": checked[("gold", "revenue_leakage")],
         }
     )
-    result = RefreshResult(run_date, stored, checks)
-    enforce_quality(checks)
+    enforce_quality(result.checks)
+    leakage, c360 = result.tables[("gold", "revenue_leakage")], result.tables[("gold", "customer_360")]
     result.reports = {
-        "leakage_summary": store.write(
-            report_leakage_summary(stored[("gold", "revenue_leakage")]), "report", "leakage_summary"
-        ),
-        "top_churned": store.write(report_top_churned(stored[("gold", "customer_360")]), "report", "top_churned"),
+        "leakage_summary": store.write(report_leakage_summary(leakage), "report", "leakage_summary"),
+        "top_churned": store.write(report_top_churned(c360), "report", "top_churned"),
     }
     result.complete = True
     return result

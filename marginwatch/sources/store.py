@@ -139,19 +139,24 @@ class TableStore:
             return None
         return markers[-1].split("-", 1)[1]
 
+    def folders(self, layer: str, name: str) -> list[str]:
+        """Folders, relative to the table's own, that hold its current rows."""
+        version = self.current_version(layer, name)
+        return [] if version is None else [version]
+
     def exists(self, layer: str, name: str) -> bool:
-        return self.current_version(layer, name) is not None
+        return bool(self.folders(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        version = self.current_version(layer, name)
-        if version is None:
+        folders = self.folders(layer, name)
+        if not folders:
             raise FileNotFoundError(f"table {layer}.{name} has never been written under {self.root}")
-        return self.spark.read.parquet(f"{self.table_path(layer, name)}/{version}")
+        return self.spark.read.parquet(*[f"{self.table_path(layer, name)}/{folder}" for folder in folders])
 
     def superseded(self, layer: str, name: str) -> list[str]:
         """Folders of older versions, finished or not, that are still stored."""
-        folder, current = self.table_path(layer, name), self.current_version(layer, name)
-        return [f"{folder}/{v}" for v in self._fs.list_names(folder) if v.startswith("v-") and v != current]
+        path, current = self.table_path(layer, name), {f.split("/")[0] for f in self.folders(layer, name)}
+        return [f"{path}/{v}" for v in self._fs.list_names(path) if v.startswith("v-") and v not in current]
 
     def drop_superseded(self, layer: str, name: str) -> None:
         """Remove the older versions that this object wrote itself; those of other runs stay."""
@@ -169,26 +174,63 @@ class TableStore:
 
 
 class ReleaseStore(TableStore):
-    """Tables that change over together.
+    """Tables that change over together and may grow by whole folders.
 
     Whoever opens the store reads the newest release, and keeps reading it however many follow.
-    Tables written through it are seen by its holder alone until :meth:`publish` names all of them
-    in one marker file. What a stopped run has written is never read by anybody.
+    Tables written through it are seen by its holder alone until :meth:`publish` names all of their
+    folders in one marker file. What a stopped run has written is never read by anybody.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         markers = sorted(name for name in self._fs.list_names(f"{self.root}/_releases") if not name.startswith("."))
         lines = self._fs.read_text(f"{self.root}/_releases/{markers[-1]}").splitlines() if markers else []
-        self._versions = {(layer, name): version for layer, name, version in (line.split("\t") for line in lines)}
+        self._folders: dict[tuple[str, str], list[str]] = {}
+        for line in lines:
+            layer, name, folder = line.split("\t")
+            self._folders.setdefault((layer, name), []).append(folder)
 
     def _make_current(self, layer: str, name: str, version: str) -> None:
-        self._versions[layer, name] = version
+        self.set_folders(layer, name, [version])
+
+    def folders(self, layer: str, name: str) -> list[str]:
+        return list(self._folders.get((layer, name), []))
+
+    def set_folders(self, layer: str, name: str, folders: list[str]) -> None:
+        """Let the table consist of these folders, in which rows are stored already."""
+        self._folders[layer, name] = list(folders)
 
     def current_version(self, layer: str, name: str) -> str | None:
-        return self._versions.get((layer, name))
+        """The folder that the table began with when it was last written whole."""
+        return next(iter(self.folders(layer, name)), None)
+
+    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Add rows to a table without touching those it has; returns the new rows as stored.
+
+        They need the table's columns, in any order, and take its types.
+        """
+        before = self.folders(layer, name)
+        if before:
+            fields = self.read(layer, name).schema
+            if set(df.columns) != set(fields.names):
+                raise ValueError(f"{layer}.{name} has other columns: {sorted(set(df.columns) ^ set(fields.names))}")
+            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in fields])
+        stored = self.write(df, layer, name)
+        self.set_folders(layer, name, before + self.folders(layer, name))
+        return stored
+
+    def write_parts(self, df: DataFrame, layer: str, name: str, part: str) -> list[str]:
+        """Store rows in one folder per value of the column ``part``, which the files leave out.
+
+        The folders returned belong to the table once :meth:`set_folders` names them.
+        """
+        version = f"v-{uuid.uuid4().hex}"
+        path = f"{self.table_path(layer, name)}/{version}"
+        self._written.add(path)
+        df.hint("rebalance", part).write.partitionBy(part).parquet(path)
+        return [f"{version}/{folder}" for folder in self._fs.list_names(path) if folder.startswith(f"{part}=")]
 
     def publish(self) -> None:
         """Make the tables as this object sees them the newest release."""
-        lines = ["\t".join((*table, version)) for table, version in sorted(self._versions.items())]
+        lines = ["\t".join((*table, folder)) for table, folders in sorted(self._folders.items()) for folder in folders]
         self._fs.write_text(f"{self.root}/_releases/{time.time_ns():020d}-{uuid.uuid4().hex}", "\n".join(lines))
