@@ -14,6 +14,7 @@ from marginwatch.operators import approx, households, integrity, products, reven
 from marginwatch.operators.buyers import buyers_any_period, daily_buyers
 from marginwatch.operators.current_state import latest_versions
 from marginwatch.operators.gold import customer_order_metrics, gold_revenue_summary
+from marginwatch.operators.lapses import churned_high_value_outcomes
 from marginwatch.operators.overstatement import leakage_overstatement, newest_items
 from marginwatch.operators.persons import person_360
 from marginwatch.plans import sqltext as q
@@ -241,6 +242,12 @@ def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- households and approximate summaries
 
 
+def churned_high_value_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many churned high-value customers of each month came back, and what they spent."""
+    inputs = Inputs(spark, data_dir)
+    return churned_high_value_outcomes(inputs.raw("order_items"), inputs.as_of)
+
+
 def customer_household_linking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.customer_household_linking(Inputs(spark, data_dir).raw("users"))
 
@@ -698,3 +705,20 @@ SELECT brand, count(*) AS item_rows, count(*) FILTER (WHERE is_sold_below_cost)
        {q.round_div("CAST(count(*) FILTER (WHERE is_sold_below_cost) AS HUGEINT) * 10000", "count(*)", 4)}
            AS incident_rate
 FROM silver_items GROUP BY brand HAVING count(*) FILTER (WHERE is_sold_below_cost) > 0"""
+
+CHURNED_HIGH_VALUE_OUTCOMES_SQL = f"""
+WITH day AS (
+    SELECT user_id, {q.utc_day('created_at')} AS d, sum({q.dec('sale_price')}) AS sale FROM order_items
+    WHERE id IS NOT NULL AND user_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2),
+run AS (SELECT *, sum(sale) OVER w AS spent, lead(d) OVER w AS next_day FROM day WINDOW w AS (PARTITION BY user_id ORDER BY d)),
+lapse AS (
+    SELECT user_id, d, d + 91 AS alert, round(spent, 2) AS spent,
+           coalesce(lead(d) OVER (PARTITION BY user_id ORDER BY d), DATE '9999-01-01') AS next_lapse
+    FROM run WHERE round(spent, 2) > 500 AND d + 91 <= DATE '2025-01-01' AND (next_day IS NULL OR next_day > d + 91)),
+outcome AS (
+    SELECT l.alert, l.spent, count(day.d) AS days, sum(day.sale) AS sale
+    FROM lapse l LEFT JOIN day ON day.user_id = l.user_id AND day.d > l.d AND day.d <= l.next_lapse AND day.d < DATE '2025-01-01'
+    GROUP BY l.user_id, l.d, l.alert, l.spent)
+SELECT CAST(date_trunc('month', alert) AS DATE) AS lapse_month, count(*) AS lapses, {q.r2('sum(spent)')} AS spend_at_risk,
+       count(*) FILTER (WHERE days > 0) AS returned, {q.r2('coalesce(sum(sale), 0)')} AS returned_spend
+FROM outcome GROUP BY 1"""

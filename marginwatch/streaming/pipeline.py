@@ -17,18 +17,21 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
-from marginwatch.functions.columns import MONEY, is_invalid_status, money, r2, utc_date
+from marginwatch.functions.columns import MONEY, is_invalid_status, money, r2
 from marginwatch.operators.gold import customer_360_from_metrics
+from marginwatch.operators.lapses import churn_alerts, daily_spend
 from marginwatch.operators.leakage import (
     leakage_churned_high_value,
     leakage_high_return,
     leakage_sold_below_cost,
 )
 from marginwatch.operators.silver import silver_order_items
-from marginwatch.plans.maintenance import read_current, upsert_current
+from marginwatch.plans.maintenance import ID_BLOCK, read_current, upsert_current
 from marginwatch.sources.batches import BATCH, compact_batches, publish_batch, published_rows
+from marginwatch.sources.partitioned import PART, key_block, merge_into_partitions, read_partitioned
 from marginwatch.streaming.state import run_available
 
 DAY_PARTIALS = (
@@ -193,11 +196,20 @@ def stream_below_cost_alerts(item_stream: DataFrame, products: DataFrame, sink:
     return item_stream.sparkSession.read.schema(alerts.schema).parquet(sink)
 
 
-def stream_dedupe_items(item_stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Drop rows equal in every column to an earlier row; keep all others."""
-    distinct_rows = item_stream.dropDuplicates()
-    run_available(distinct_rows.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return item_stream.sparkSession.read.schema(item_stream.schema).parquet(sink)
+def stream_dedupe_items(item_stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Drop rows equal in every column to an earlier row; keep all others.
+
+    Rows are stored in folders of consecutive item ids. Equal rows share their id and ids rise with
+    time, so a micro-batch reads and rewrites only the folders of its own ids, mostly the newest, and
+    Spark keeps no state.
+    """
+
+    def store(items: DataFrame, _: int) -> None:
+        merge_into_partitions(table, items, key_block("id", ID_BLOCK), lambda stored, new: stored.unionByName(new).distinct())
+
+    run_available(item_stream.writeStream.foreachBatch(store), checkpoint)
+    schema = StructType([*item_stream.schema.fields, StructField(PART, LongType())])
+    return read_partitioned(item_stream.sparkSession, table, schema).drop(PART)
 
 
 def stream_order_items_upsert(item_stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
@@ -359,33 +371,6 @@ def stream_late_item_restatement(item_stream: DataFrame, products: DataFrame, st
 # ---------------------------------------------------------------- churn alerts
 
 
-def churn_alerts(
-    spend: DataFrame, as_of: dt.date | str | None = None, churn_days: int = 90, high_value: float = 500
-) -> DataFrame:
-    """One alert for each time a customer who had spent more than ``high_value``
-    went more than ``churn_days`` days without an item, up to the run date.
-
-    ``spend`` has amounts per customer and day. A customer who came back later
-    keeps the alert of the lapse. Items dated after the run date raise none.
-    """
-    today = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
-    days = Window.partitionBy("customer_id").orderBy("order_date")
-    return (
-        spend.groupBy("customer_id", "order_date")
-        .agg(F.sum("_sale").alias("_sale"))
-        .select(
-            "customer_id",
-            F.col("order_date").alias("last_order_date"),
-            r2(F.sum("_sale").over(days)).alias("total_spent"),
-            F.date_add("order_date", churn_days + 1).alias("alert_date"),
-            F.lead("order_date").over(days).alias("_next"),
-        )
-        .where((F.col("total_spent") > high_value) & (F.col("alert_date") <= today))
-        .where(F.col("_next").isNull() | (F.col("_next") > F.col("alert_date")))
-        .drop("_next")
-    )
-
-
 def stream_churn_alerts(
     item_stream: DataFrame,
     state: str,
@@ -400,12 +385,7 @@ def stream_churn_alerts(
     """
 
     def store(items: DataFrame, batch_id: int) -> None:
-        spend = (
-            items.where("id IS NOT NULL AND user_id IS NOT NULL AND created_at IS NOT NULL")
-            .groupBy(F.col("user_id").alias("customer_id"), utc_date("created_at").alias("order_date"))
-            .agg(F.sum(money("sale_price")).alias("_sale"))
-        )
-        publish_batch(spend, state, batch_id)
+        publish_batch(daily_spend(items), state, batch_id)
 
     run_available(item_stream.writeStream.foreachBatch(store), checkpoint)
     return churn_alerts(published_rows(item_stream.sparkSession, state, SPEND_PARTIALS), as_of, churn_days, high_value)
