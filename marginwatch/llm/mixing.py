@@ -15,12 +15,15 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marginwatch.llm.common import as_doc, stored
 
+#: Bytes of UTF-8 that make up a token where no counts are given.
+BYTES_PER_TOKEN = 4
+
 
 def entropy(weights: Mapping[str, float]) -> float:
     return -sum(w * math.log(w) for w in weights.values() if w > 0)
@@ -65,36 +68,41 @@ def schedule(
     target_entropy: float | None = None,
     block_tokens: int = 1_000_000,
     seed: int = 0,
+    tokens: Column | None = None,
 ) -> DataFrame:
     """The order in which documents are read so that sources have their target weights.
 
     One row per document and pass: ``doc_id``, ``source``, ``id_hash`` and ``text_hash`` (which
-    tell the document), ``n_tokens`` (words, at least 1), ``pass`` from 0, ``block``, ``turn``
+    tell the document), ``n_tokens`` (at least 1), ``pass`` from 0, ``block``, ``turn``
     (place of the block in the mixture, 0 to 1) and ``place`` in the block. The last pass over a
     source ends with the document that reaches its budget.
 
+    ``tokens`` counts the tokens of a row. Without it they are estimated from the bytes of ``text``,
+    which needs no tokenizer and, unlike words, measures scripts without spaces too.
+
     A null source is a source of its own. Repeated rows count as one document whose size is that
     of all of them. Null and empty texts count as one token. Sources are assumed to be few enough
     for one number each on the driver. An empty table gives an empty result.
     """
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    if tokens is None:
+        tokens = F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / BYTES_PER_TOKEN)
     sized = stored(
         docs.select(
             "doc_id",
             F.coalesce("source", F.lit("")).alias("source"),
             F.xxhash64("doc_id").alias("id_hash"),
             F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
-            F.greatest(words, F.lit(1)).cast("long").alias("n"),
+            F.greatest(tokens, F.lit(1)).cast("long").alias("n"),
         )
         .groupBy("doc_id", "source", "id_hash", "text_hash")
         .agg(F.sum("n").alias("n_tokens")),
         "sized",
     )
-    tokens = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("n_tokens").alias("n")).collect()}
-    weights = tempered(tokens, find_exponent(tokens, max_passes, target_entropy)) if tokens else {}
-    times = passes(tokens, weights) if tokens else {}
+    sizes = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("n_tokens").alias("n")).collect()}
+    weights = tempered(sizes, find_exponent(sizes, max_passes, target_entropy)) if sizes else {}
+    times = passes(sizes, weights) if sizes else {}
     plan = docs.sparkSession.createDataFrame(
-        [(s, n, float(times[s]), max(1, math.ceil(n / block_tokens))) for s, n in tokens.items()],
+        [(s, n, float(times[s]), max(1, math.ceil(n / block_tokens))) for s, n in sizes.items()],
         "source string, total long, times double, blocks long",
     )
 

@@ -40,6 +40,15 @@ def test_weights_hold_over_the_whole_and_in_parts(docs_of):
         assert all(abs(got[s] / total - w) < slack for s, w in target.items())
 
 
+def test_scripts_without_spaces_weigh_as_much_as_others(docs_of):
+    # Invented texts of equal bytes: one long run of characters, and words.
+    docs = docs_of([(i, "字" * 400) for i in range(20)], source="zh").unionByName(docs_of([(i, "word " * 240) for i in range(20, 40)], source="en"))
+    rows = schedule(docs).collect()
+    assert {r.n_tokens for r in rows} == {300} and {r["pass"] for r in rows} == {0} and len(rows) == 40
+    counted = schedule(docs, tokens=F.length("text")).collect()
+    assert {(r.source, r.n_tokens) for r in counted} == {("zh", 400), ("en", 1200)}
+
+
 def test_odd_rows_are_used_at_least_once(docs_of):
     pairs = [(1, None), (2, ""), (2, ""), (None, "x"), *((i, f"t {i}") for i in range(3, 20))]
     docs = docs_of(pairs).unionByName(docs_of([(50, "other")], source=None)).withColumn("turn", F.lit("mine"))
