@@ -1,16 +1,18 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good documents.
 
 Every rule rejects a document when one of its rates exceeds a cutoff. Cutoffs are chosen per
-language on labelled documents. For each rule they are tried from the mildest to the strictest;
-a cutoff holds if an exact binomial test shows that it rejects at most ``max_rejected`` of the
-good documents. The first one that fails ends the series, so no correction is needed within a
-rule; across rules and languages the error level is divided by their number. With probability
-``1 - error`` all cutoffs in use keep their promise at once. Where the labels can't prove any
-cutoff, the rule rejects nothing.
+language on labelled documents. One half of them proposes a series of settings for all rules
+together, from mild to strict. The other half tries the settings in that order: one holds if an
+exact binomial test shows that its rules together reject at most ``max_rejected`` of the good
+documents. The first that fails ends the series, so no correction is needed within a language;
+across languages the error level is divided by their number. With probability ``1 - error`` all
+languages keep their promise at once. Where the labels can't prove any setting, only the base
+rules reject.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,12 +21,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginwatch.llm.common import BLANKS, as_doc
+from marginwatch.llm.common import BLANKS, as_doc, stored
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_exclaims"]
 #: The cutoffs that are tried for each rate, mildest first.
 CUTOFFS = [2.0, 1.5, 1.0, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05, 0.02]
+#: Good documents that a rule may reject in each setting, as a share of what all rules may reject together.
+ALLOWED = [0.0, 0.05, 0.1, 0.2, 0.4, 0.7, 1.0]
 #: Words below which a document is always rejected, and the share of repeated words above which it is.
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -90,17 +94,33 @@ def binomial_tail(k: np.ndarray, n: int, p: float) -> np.ndarray:
     return np.minimum(np.cumsum(np.exp(logs)), 1.0)[k]
 
 
-def choose_cutoff(good: np.ndarray, bad: np.ndarray, max_rejected: float, error: float) -> float | None:
-    """A proven cutoff, or None. ``good`` and ``bad`` count labelled documents by how many of
-    ``CUTOFFS`` their rate exceeds. Of the proven ones it is the mildest that rejects at least
-    95 % of the bad documents that the strictest rejects."""
+def propose(good: np.ndarray, bad: np.ndarray, max_rejected: float) -> list[float]:
+    """A rule's cutoff in each setting, infinite where it has no use.
+
+    ``good`` and ``bad`` count labelled documents by how many of ``CUTOFFS`` their rate exceeds. Of
+    the cutoffs that reject no more good documents than the setting allows it is the mildest that
+    rejects at least 95 % of the bad documents that the strictest rejects.
+    """
     # A rate above the mildest cutoff exceeds all of them, so the counts run from the far end.
     rejected = [x[:0:-1].cumsum() for x in (good, bad)]
+    series = []
+    for share in ALLOWED:
+        n = int((rejected[0] <= share * max_rejected * good.sum()).sum())
+        useful = n > 0 and rejected[1][n - 1] > 0
+        series.append(CUTOFFS[int(np.argmax(rejected[1][:n] >= 0.95 * rejected[1][n - 1]))] if useful else math.inf)
+    return series
+
+
+def choose_setting(good: np.ndarray, bad: np.ndarray, max_rejected: float, error: float) -> int | None:
+    """A proven setting, or None. ``good`` and ``bad`` count labelled documents by how many settings,
+    the strictest ones, reject them. Of the proven settings it is the mildest that rejects at least
+    95 % of the bad documents that the strictest rejects."""
+    rejected = [x[:0:-1].cumsum() for x in (good, bad)]
     proven = binomial_tail(rejected[0], int(good.sum()), max_rejected) <= error
     n = len(proven) if proven.all() else int(np.argmin(proven))
     if n == 0 or rejected[1][:n].max() == 0:
         return None
-    return CUTOFFS[int(np.argmax(rejected[1][:n] >= 0.95 * rejected[1][n - 1]))]
+    return int(np.argmax(rejected[1][:n] >= 0.95 * rejected[1][n - 1]))
 
 
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
@@ -111,27 +131,40 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_rejected: float = 0.
     as bad if the labels differ. Only counts per language, rule and cutoff leave the tasks.
     """
     label = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    exceeds = {rule: sum((rate > c).cast("int") for c in CUTOFFS) for rule, rate in rates().items()}
-    each = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), n.alias("n")) for r, n in exceeds.items()]))
-    counts = (
+    labelled = stored(
         measured.select("doc_id", stratum().alias("stratum"), "measures")
         .join(label, "doc_id")
-        .select("stratum", "quality", each.alias("rate"))
-        .groupBy("stratum", "rate.rule", "rate.n")
-        .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
+        .select("stratum", "quality", (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("proposes"), *[r.alias(k) for k, r in rates().items()]),
+        "labelled-rates",
     )
-    tests = F.greatest(F.count_distinct("stratum"), F.lit(1)) * len(exceeds)
-    counts = counts.crossJoin(F.broadcast(counts.agg(tests.alias("tests"))))  # one row
+    sides = [F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")]
+    exceeded = [F.struct(F.lit(r).alias("rule"), sum((F.col(r) > c).cast("int") for c in CUTOFFS).alias("n")) for r in rates()]
+    counts = labelled.where("proposes").select("stratum", "quality", F.explode(F.array(*exceeded)).alias("rate"))
 
-    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+    def series(rows: pd.DataFrame) -> pd.DataFrame:
         by_n = rows.set_index("n").reindex(range(len(CUTOFFS) + 1), fill_value=0)
-        level = error / int(rows["tests"].iloc[0])
-        cutoff = choose_cutoff(by_n["good"].to_numpy(), by_n["bad"].to_numpy(), max_rejected, level)
-        return pd.DataFrame({"stratum": rows["stratum"].iloc[:1], "rule": rows["rule"].iloc[:1], "cutoff": [cutoff or np.nan]})
+        cutoffs = propose(by_n["good"].to_numpy(), by_n["bad"].to_numpy(), max_rejected)
+        return pd.DataFrame({"stratum": rows["stratum"].iloc[:1], "rule": rows["rule"].iloc[:1], "series": [cutoffs]})
 
-    chosen = counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff double")
-    pairs = F.collect_list(F.struct("rule", "cutoff"))
-    return chosen.where("cutoff > 0 AND NOT isnan(cutoff)").groupBy("stratum").agg(F.map_from_entries(pairs).alias("cutoffs"))
+    proposed = (
+        counts.groupBy("stratum", "rate.rule", "rate.n").agg(*sides)
+        .groupBy("stratum", "rule").applyInPandas(series, "stratum string, rule string, series array<double>")
+        .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "series"))).alias("series"))
+    )
+    # Settings grow stricter, so those that reject a document are the last ones of the series.
+    rejecting = [F.size(F.filter(F.col("series")[r], F.col(r).__gt__)) for r in rates()]
+    tried = labelled.where("NOT proposes").join(proposed, "stratum").groupBy("stratum", F.greatest(*rejecting).alias("n")).agg(*sides)
+    strata = tried.agg(F.greatest(F.count_distinct("stratum"), F.lit(1)).alias("strata"))  # one row
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        by_n = rows.set_index("n").reindex(range(len(ALLOWED) + 1), fill_value=0)
+        level = error / int(rows["strata"].iloc[0])
+        setting = choose_setting(by_n["good"].to_numpy(), by_n["bad"].to_numpy(), max_rejected, level)
+        return pd.DataFrame({"stratum": rows["stratum"].iloc[:1], "setting": [-1 if setting is None else setting]})
+
+    chosen = tried.crossJoin(F.broadcast(strata)).groupBy("stratum").applyInPandas(choose, "stratum string, setting int")
+    cutoffs = F.transform_values("series", lambda _, cutoff: cutoff[F.col("setting")])
+    return chosen.where("setting >= 0").join(proposed, "stratum").select("stratum", cutoffs.alias("cutoffs"))
 
 
 def stratum() -> Column:

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from marginwatch.llm.quality_rules import CUTOFFS, binomial_tail, choose_cutoff, keep_good, measure_text
+from marginwatch.llm.quality_rules import ALLOWED, CUTOFFS, binomial_tail, choose_setting, keep_good, measure_text, propose
 
 CLEAN = " ".join(f"word{i} and" for i in range(60))
 SHOUT = " ".join(f"WORD{i}!! AND" for i in range(60))
@@ -33,15 +33,24 @@ def test_binomial_tail_is_exact():
         assert np.allclose(binomial_tail(np.arange(n + 1), n, p), np.minimum(exact, 1))
 
 
-def test_cutoffs_rarely_break_their_promise():
+def test_all_rules_together_rarely_break_their_promise():
     rng = np.random.default_rng(1)
     broken, useful = 0, 0
     for _ in range(300):
-        good, bad = rng.exponential(0.12, 900), rng.exponential(1.0, 200)
-        counts = [np.bincount([sum(x > c for c in CUTOFFS) for x in v], minlength=len(CUTOFFS) + 1) for v in (good, bad)]
-        cutoff = choose_cutoff(*counts, max_rejected=0.05, error=0.05)
-        broken += cutoff is not None and math.exp(-cutoff / 0.12) > 0.05
-        useful += cutoff is not None and cutoff < 0.6
+        # Rates of five rules: one tells bad documents, the others only cost good ones.
+        good, bad = rng.exponential(0.12, (5, 1800)), rng.exponential([[1.0]] + [[0.15]] * 4, (5, 400))
+
+        def counts(rates, cutoffs):
+            return np.bincount((rates[:, None] > np.array(cutoffs)).sum(axis=1), minlength=len(cutoffs) + 1)
+
+        series = [propose(counts(g[:900], CUTOFFS), counts(b[:200], CUTOFFS), 0.05) for g, b in zip(good, bad, strict=True)]
+        assert all(s == sorted(s, reverse=True) for s in series)
+        joint = [np.max([(x[k:, None] > np.array(s)).sum(axis=1) for x, s in zip(v, series, strict=True)], axis=0) for v, k in ((good, 900), (bad, 200))]
+        setting = choose_setting(*[np.bincount(n, minlength=len(ALLOWED) + 1) for n in joint], max_rejected=0.05, error=0.05)
+        if setting is not None:
+            kept = math.prod(1 - math.exp(-s[setting] / 0.12) for s in series)
+            broken += 1 - kept > 0.05
+            useful += series[0][setting] < 0.8
     assert broken <= 300 * 0.05 + 3 * math.sqrt(300 * 0.05 * 0.95)
     assert useful > 250
 
