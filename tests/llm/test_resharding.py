@@ -5,7 +5,8 @@ from zlib import crc32
 
 from pyspark.sql import functions as F
 
-from marginwatch.llm.resharding import cheapest_flow, reshard, write_changed_shards
+from marginwatch.llm.jobs import resharding_job
+from marginwatch.llm.resharding import cheapest_flow, emptied_shards, reshard, rewrite_shards, write_changed_shards
 
 
 def test_flow_costs_no_more_than_any_other():
@@ -67,3 +68,30 @@ def test_equal_texts_stay_together(docs_of):
     for r in hot:
         sizes[r.shard] += r.size
     assert len(sizes) == 4 and max(sizes.values()) - min(sizes.values()) < 0.05 * sum(sizes.values()) / 4
+
+
+def test_changed_shards_are_rewritten_and_the_result_is_read_from_them(docs_of, spark, scratch_dir):
+    pairs = [(i, f"text {i} " + "ü" * (i % 90)) for i in range(900)] + [(900, None), (3, "text 3 üüü"), (3, "text 3 üüü")]
+    docs = docs_of(pairs)
+    placed = reshard(docs, F.when(F.col("doc_id") < 300, 0).otherwise(7), shards=3)
+    rows = rewrite_shards(docs, placed, f"{scratch_dir}/rewritten").collect()
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == Counter(
+        (i, len((t or "").encode()) + 1, crc32((t or "").encode())) for i, t in pairs
+    )
+    files = spark.read.parquet(f"{scratch_dir}/rewritten").collect()
+    assert Counter((r.doc_id, r.text) for r in files) == Counter(pairs)
+    assert {(r.doc_id, r.shard, r.slot) for r in files} == {(r.doc_id, r.shard, r.slot) for r in rows}
+    assert len({(r.shard, r.slot) for r in rows}) == len(pairs)
+    assert emptied_shards(placed) == [7]
+    # Nothing moves, so nothing is written and the places stay as they are.
+    still = reshard(docs, F.lit(0), shards=1)
+    assert rewrite_shards(docs, still, f"{scratch_dir}/still").count() == len(pairs)
+    assert spark.read.schema(docs.schema).parquet(f"{scratch_dir}/still").count() == 0
+
+
+def test_the_job_rewrites_its_shards(spark, docs_of, scratch_dir):
+    folder = f"{scratch_dir}/to_reshard"
+    docs_of([(i, f"document {i}") for i in range(400)]).write.parquet(f"{folder}/documents.parquet")
+    rows = resharding_job(spark, folder)
+    assert rows.count() == 400 and all("/corpus/shards-" in f or "/corpus/places-" in f for f in rows.inputFiles())
+    assert any("/corpus/shards-" in f for f in rows.inputFiles())
