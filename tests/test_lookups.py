@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from marginwatch.models.training import return_dataset
 from marginwatch.operators.lookups import join_lookup
+from marginwatch.streaming.pipeline import partials_of
 
 
 @pytest.fixture
@@ -47,3 +48,11 @@ def test_items_of_a_reseller_are_spread_for_the_return_model(spark, as_if_large)
     users = spark.range(1000).selectExpr("id", "'F' gender", "'Email' traffic_source", "'Chile' country", "30L age", "timestamp_seconds(id) created_at")
     data = return_dataset(items, products, users)
     assert largest_share(data) < 0.3 and data.where("age = 30").count() >= 240_000
+
+
+def test_orders_of_a_reseller_are_spread_when_customers_are_refreshed(spark, as_if_large):
+    partials = spark.range(300_000).selectExpr("IF(id % 10 < 8, 7, id) AS customer_id", "id AS order_id")
+    touched = spark.createDataFrame([(7,), (9,), (18,), (400_000,)], "customer_id long")
+    found = partials_of(partials, touched)
+    assert found.columns == partials.columns and found.count() == 240_002
+    assert largest_share(found) < 0.3
