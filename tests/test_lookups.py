@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marginwatch.models.training import return_dataset
+from marginwatch.models.training import best_sellers, likely_products, return_dataset
 from marginwatch.operators.lookups import join_lookup
 from marginwatch.streaming.pipeline import partials_of
 
@@ -56,3 +56,27 @@ def test_orders_of_a_reseller_are_spread_when_customers_are_refreshed(spark, as_
     found = partials_of(partials, touched)
     assert found.columns == partials.columns and found.count() == 240_002
     assert largest_share(found) < 0.3
+
+
+def test_likely_products_are_ranked_within_a_customers_row(spark):
+    bought = [(c, p, "ab"[p % 2]) for c in range(40) for p in range(c % 9 + 1)] + [(1, 3, "a"), (2, 3, "a")]
+    items = spark.createDataFrame(bought, "customer_id long, product_id long, category string")
+    sellers = best_sellers(items, 3)
+    found = likely_products(items, sellers, 3.0, 3)
+    offers, total = sellers.collect(), {}
+    for c, _, _ in bought:
+        total[c] = total.get(c, 0) + 1
+    expected = set()
+    for c in total:
+        scores = {}
+        for o in offers:
+            n = sum(1 for b in bought if b[0] == c and b[2] == o.category)
+            if n or o.category == "*":
+                score = (n + 3.0 * o.weight) / (total[c] + 3.0) * o.share
+                scores[o.product_id] = max(score, scores.get(o.product_id, 0))
+        best = sorted(scores, key=lambda p: (-scores[p], p))[:3]
+        expected |= {(c, i + 1, p, scores[p]) for i, p in enumerate(best)}
+    assert {tuple(r) for r in found.collect()} == expected
+    # No rows of (customer, product) are gathered in a task to rank them.
+    plan = likely_products(items, spark.createDataFrame(offers, sellers.schema), 3.0, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
