@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marginwatch.llm.packing import fullest, pack_sequences, plan_sequences
+from marginwatch.llm import packing
+from marginwatch.llm.packing import WordIds, cut_pieces, fullest, pack_sequences, plan_sequences
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -69,6 +71,34 @@ def test_documents_come_back_from_their_sequences(docs_of):
     assert pack_sequences(docs_of([]), VOCABULARY).count() == 0
 
 
+def test_a_word_is_looked_up_once_for_many_texts():
+    class Counted(WordIds):
+        asked = 0
+
+        def __getitem__(self, word):
+            self.asked += 1
+            return super().__getitem__(word)
+
+    with open(VOCABULARY, encoding="utf-8") as file:
+        words = Counted(file.read())
+    docs = pa.record_batch({"doc_id": range(500), "text": ["one two\nthree " * 20] * 500})
+    assert len(list(cut_pieces(words, iter([docs]), 2048, 0))) == 500
+    assert words.asked < 10
+
+
+def test_ids_do_not_depend_on_how_texts_are_grouped(monkeypatch):
+    reference = Tokenizer.from_file(VOCABULARY)
+    letters = [chr(c) for c in range(0xC0, 0x250)]
+    texts = [None, "", "\n", " a  b ", *[f"{x} a{x}b! {x.upper()}o" for x in letters], "", "long " * 100, None]
+    expected = [np.array([*reference.encode(t or "", add_special_tokens=False).ids, 0], "<u4").tobytes() for t in texts]
+    docs = pa.record_batch({"doc_id": range(len(texts) + 1), "text": ["before", *texts]}).slice(1)
+    for size in (1, 50, 8_000_000):
+        monkeypatch.setattr(packing, "GROUP_BYTES", size)
+        with open(VOCABULARY, encoding="utf-8") as file:
+            pieces = list(cut_pieces(WordIds(file.read()), iter([docs, docs.slice(0, 0)]), 2048, 0))
+        assert [(p[0], p[4]) for p in pieces] == list(enumerate(expected, 1))
+
+
 def test_tasks_fill_sequences_and_share_what_is_left(docs_of):
     rng = random.Random(6)
     docs = docs_of([(i, "word " * min(4000, int(rng.lognormvariate(6, 1)))) for i in range(6000)])
