Stop order_items_upsert from shuffling each row's values twice

Symptom: order_items_upsert shuffled far more than the rows it merges, in every batch.
Evidence: to settle ties, the newest version of an id was found by sorting on a struct of all columns. Spark stored that struct beside the row, so each value was shuffled twice: 932 MB over the 0.05 GB input.
Fix: latest_versions sorts by the columns themselves, in the same order, so the same version wins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 578 s, shuffle 3.50 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 23.40 -> 14.80 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 2212 -> 2012 s, shuffle 16.28 -> 13.75 GB, spill 0.00 -> 0.00 GB, read 139.09 -> 87.47 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 614 -> 575 s, shuffle 3.46 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 23.02 -> 14.57 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -18,20 +18,19 @@ from marginwatch.functions.columns import change_time, status_rank
 STAGE_COLUMNS = ("created_at", "shipped_at", "delivered_at", "returned_at")
 
 
-def version_order(stage_columns=STAGE_COLUMNS, status: str = "status", columns: list[str] | None = None):
-    """Ordering of versions: change time (NULL lowest), then life-cycle rank,
-    then the row's own values, so that even full ties resolve the same way on
-    every run."""
-    fields = [change_time(*stage_columns).alias("t"), status_rank(status).alias("r")]
-    if columns:
-        fields.append(F.struct(*columns).alias("v"))
-    return F.struct(*fields)
+def version_order(stage_columns=STAGE_COLUMNS, status: str = "status"):
+    """Ordering of versions: change time (NULL lowest), then life-cycle rank."""
+    return F.struct(change_time(*stage_columns).alias("t"), status_rank(status).alias("r"))
 
 
 def latest_versions(df: DataFrame, key: str, stage_columns=STAGE_COLUMNS) -> DataFrame:
-    """One row per non-NULL ``key``: its newest version, all columns unchanged."""
+    """One row per non-NULL ``key``: its newest version, all columns unchanged.
+
+    The row's own values come last in the ordering, so that even full ties resolve the same way on
+    every run. They are sorted by as they are: packed into a struct, they would be shuffled twice.
+    """
     columns = df.columns
-    newest_first = Window.partitionBy(key).orderBy(version_order(stage_columns, columns=columns).desc())
+    newest_first = Window.partitionBy(key).orderBy(version_order(stage_columns).desc(), *[F.col(c).desc() for c in columns])
     keyed = df.where(F.col(key).isNotNull())
     return keyed.withColumn("_version", F.row_number().over(newest_first)).where("_version = 1").select(*columns)
 
